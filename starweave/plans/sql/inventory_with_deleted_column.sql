@@ -1,0 +1,2 @@
+-- Inventory after adding the nullable deleted column to a table without it.
+SELECT inventory_id, film_id, store_id, last_update, CAST(NULL AS TIMESTAMP) AS deleted FROM inventory
