@@ -471,8 +471,9 @@ def inventory_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_recent_first(spark: SparkSession, root: str) -> DataFrame:
-    """Inventory, most recently updated first (NULL first)."""
-    return SourceTables(spark, root).read("inventory").orderBy(F.col("last_update").desc_nulls_first())
+    """Inventory, most recently updated first (NULL first; equal times by id)."""
+    return SourceTables(spark, root).read("inventory").orderBy(
+        F.col("last_update").desc_nulls_first(), F.col("inventory_id").asc_nulls_last())
 
 
 # --- change logs, replays and streams -------------------------------------------------
