@@ -81,6 +81,13 @@ def watermark_value(log: DataFrame | None, name: str) -> dt.datetime:
     return value if value is not None else START_OF_TIME
 
 
+def watermark_values(log: DataFrame | None, names: list[str]) -> dict[str, dt.datetime]:
+    """Watermarks of several table names, read in one job."""
+    if log is None:
+        return {n: START_OF_TIME for n in names}
+    return {r["table_name"]: r["watermark"] for r in watermark_read(log, names).collect()}
+
+
 def log_rows(spark: SparkSession, names: list[str], run_ts: dt.datetime) -> DataFrame:
     """Watermark rows ``(name, run_ts)`` for one run."""
     return spark.createDataFrame([(n, run_ts) for n in names], LOG_SCHEMA)

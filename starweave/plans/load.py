@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.calendar import CALENDAR_DAYS, CALENDAR_START, extend_calendar
 from ..operators import checks
-from ..operators.extract import append_log, filter_changed, log_rows, snapshot, watermark_value
+from ..operators.extract import append_log, filter_changed, log_rows, snapshot, watermark_values
 from ..sources.schemas import (FACT_REFERENCES, PRIMARY_KEYS, SOURCE_SCHEMAS, WATERMARK_LOG,
                                required_columns, warehouse_schemas)
 from ..sources.store import Warehouse
@@ -41,6 +42,23 @@ PUBLISHED_TABLES = (
 )
 
 
+def run_steps(steps: dict[str, Callable[[], DataFrame]],
+              on_step: Callable[[str], None]) -> dict[str, DataFrame]:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure.
+
+    Small tables cannot fill a cluster on their own, so writing them side by
+    side keeps executors busy instead of paying each job's latency in turn.
+    """
+    def run(name: str, fn: Callable[[], DataFrame]) -> DataFrame:
+        on_step(name)
+        return fn()
+
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        futures = {name: pool.submit(run, name, fn) for name, fn in steps.items()}
+        wait(futures.values())
+        return {name: f.result() for name, f in futures.items()}
+
+
 class LoadStopped(RuntimeError):
     """Raised by a step hook to stop a load before it publishes."""
 
@@ -98,69 +116,74 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
     if log is None:
         log = seed_log.select(*SOURCE_SCHEMAS["load_log"].names) if seed_log is not None else None
     txn = wh.begin(run_ts)
-    staged: dict[str, DataFrame] = {}
-
-    for name in SNAPSHOT_TABLES:
-        step(f"staging.{name}")
-        staged[name] = txn.write(f"staging.{name}", snapshot(sources.read(name),
-                                                              schemas[f"staging.{name}"]))
-
-    step("staging.inventory")
-    inv_since = watermark_value(log, "staging.inventory")
-    staged["inventory"] = txn.write(
-        "staging.inventory",
-        snapshot(filter_changed(sources.read("inventory"), inv_since), schemas["staging.inventory"]))
-    logged = ["staging.inventory"]
-    step("staging.staff")
+    logged = ["staging.inventory", "staging.staff"] if variant == "history" else ["staging.inventory"]
+    since = watermark_values(log, logged)
+    inv_since = since["staging.inventory"]
     if variant == "history":
-        staff_since = watermark_value(log, "staging.staff")
-        staff_rows = filter_changed(sources.read("staff"), staff_since)
-        logged.append("staging.staff")
+        staff_rows = filter_changed(sources.read("staff"), since["staging.staff"])
     else:
         staff_rows = sources.read("staff")
-    staged["staff"] = txn.write("staging.staff", snapshot(staff_rows, schemas["staging.staff"]))
 
-    step(WATERMARK_LOG)
-    txn.write(WATERMARK_LOG, append_log(log, log_rows(wh.spark, logged, run_ts)))
+    def snap(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        return lambda: txn.write(f"staging.{name}", snapshot(df, schemas[f"staging.{name}"]))
+
+    extract_steps = {f"staging.{n}": snap(n, sources.read(n)) for n in SNAPSHOT_TABLES}
+    extract_steps["staging.inventory"] = snap(
+        "inventory", filter_changed(sources.read("inventory"), inv_since))
+    extract_steps["staging.staff"] = snap("staff", staff_rows)
+    extract_steps[WATERMARK_LOG] = lambda: txn.write(
+        WATERMARK_LOG, append_log(log, log_rows(wh.spark, logged, run_ts)))
+    out = run_steps(extract_steps, step)
+    staged = {n: out[f"staging.{n}"] for n in (*SNAPSHOT_TABLES, "inventory", "staff")}
+
+    def inventory_dim() -> DataFrame:
+        prior = wh.read_or_none("core.dim_inventory")
+        build = rental.dim_inventory_history if variant == "history" else rental.dim_inventory_current
+        dim, high = build(prior, staged["inventory"], staged["film"], wh.high_key("core.dim_inventory"))
+        return txn.write("core.dim_inventory", dim, high_key=high)
+
+    def staff_dim() -> DataFrame:
+        lookups = (staged["store"], staged["address"], staged["city"])
+        if variant == "history":
+            dim, high = rental.dim_staff_history(wh.read_or_none("core.dim_staff"), staged["staff"],
+                                                 *lookups, wh.high_key("core.dim_staff"))
+        else:
+            dim, high = rental.dim_staff_current(staged["staff"], *lookups,
+                                                 wh.high_key("core.dim_staff"))
+        return txn.write("core.dim_staff", dim, high_key=high)
+
+    dims = run_steps({"core.dim_inventory": inventory_dim, "core.dim_staff": staff_dim}, step)
+    dim_inv, dim_staff = dims["core.dim_inventory"], dims["core.dim_staff"]
 
-    step("core.dim_inventory")
-    prior_inv = wh.read_or_none("core.dim_inventory")
-    if variant == "history":
-        dim_inv, inv_high = rental.dim_inventory_history(
-            prior_inv, staged["inventory"], staged["film"], wh.high_key("core.dim_inventory"))
-    else:
-        dim_inv, inv_high = rental.dim_inventory_current(
-            prior_inv, staged["inventory"], staged["film"], wh.high_key("core.dim_inventory"))
-    dim_inv = txn.write("core.dim_inventory", dim_inv, high_key=inv_high)
+    history = variant == "history"
 
-    step("core.dim_staff")
-    if variant == "history":
-        dim_staff, staff_high = rental.dim_staff_history(
-            wh.read_or_none("core.dim_staff"), staged["staff"], staged["store"],
-            staged["address"], staged["city"], wh.high_key("core.dim_staff"))
-    else:
-        dim_staff, staff_high = rental.dim_staff_current(
-            staged["staff"], staged["store"], staged["address"], staged["city"],
-            wh.high_key("core.dim_staff"))
-    dim_staff = txn.write("core.dim_staff", dim_staff, high_key=staff_high)
+    def payment_chain() -> DataFrame:
+        fact_pay = run_steps({"core.fact_payment": lambda: txn.write(
+            "core.fact_payment", rental.fact_payment(staged["payment"], staged["rental"], dim_inv,
+                                                     dim_staff, calendar, history, bounds))},
+            step)["core.fact_payment"]
+        run_steps({
+            "report.sales_date": lambda: txn.write("report.sales_date",
+                                                   rental.sales_by_date(fact_pay, calendar)),
+            "report.sales_film": lambda: txn.write("report.sales_film",
+                                                   rental.sales_by_film(fact_pay, dim_inv)),
+        }, step)
+        return fact_pay
+
+    inputs = {**{f"staging.{n}": df for n, df in staged.items()},
+              "core.dim_inventory": dim_inv, "core.dim_staff": dim_staff, "core.dim_date": calendar}
+    run_steps({
+        "payment": payment_chain,
+        "core.fact_rental": lambda: txn.write("core.fact_rental", rental.fact_rental(
+            staged["rental"], staged["payment"], dim_inv, dim_staff, calendar, history, bounds)),
+        "verify": lambda: verify_load(inputs, variant, "standard"),
+    }, lambda name: None if name in ("payment", "verify") else step(name))
 
-    history = variant == "history"
-    step("core.fact_payment")
-    fact_pay = txn.write("core.fact_payment", rental.fact_payment(
-        staged["payment"], staged["rental"], dim_inv, dim_staff, calendar, history, bounds))
-    step("core.fact_rental")
-    fact_rent = txn.write("core.fact_rental", rental.fact_rental(
-        staged["rental"], staged["payment"], dim_inv, dim_staff, calendar, history, bounds))
-
-    step("report.sales_date")
-    sales_date = txn.write("report.sales_date", rental.sales_by_date(fact_pay, calendar))
-    step("report.sales_film")
-    sales_film = txn.write("report.sales_film", rental.sales_by_film(fact_pay, dim_inv))
-
-    step("verify")
     tables = {name: txn.read(name) for name in PUBLISHED_TABLES}
     tables["core.dim_date"] = calendar
-    verify_load(tables, variant, verify)
+    if verify == "all":
+        step("verify")
+        verify_facts(tables)
 
     step("publish")
     txn.commit()
@@ -168,7 +191,12 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
 
 
 def verify_load(tables: dict[str, DataFrame], variant: str, level: str = "standard") -> None:
-    """Fail (before publishing) on NULL required columns, repeated keys or dangling references."""
+    """Fail (before publishing) on NULL required columns, repeated keys or dangling references.
+
+    ``standard`` checks the staged tables, the dimensions and the calendar;
+    ``all`` also checks fact keys and references.  The checks are independent
+    queries and run as concurrent jobs.
+    """
     schemas = warehouse_schemas(variant)
     required = []
     for name in ("film", "inventory", "rental", "payment", "staff", "address", "city", "store"):
@@ -178,20 +206,34 @@ def verify_load(tables: dict[str, DataFrame], variant: str, level: str = "standa
     nullable_dim = {"length", "rating"}
     for name in ("core.dim_inventory", "core.dim_staff"):
         required.append((name, tables[name], [c for c in schemas[name].names if c not in nullable_dim]))
-    checks.assert_empty(checks.check_not_null(required), "required column is NULL")
-    keyed = ["core.dim_date", "core.dim_inventory", "core.dim_staff"]
-    if level == "all":
-        keyed += ["core.fact_payment", "core.fact_rental"]
-    for name in keyed:
-        checks.assert_empty(checks.check_unique(tables[name], PRIMARY_KEYS[name]),
-                            f"{name}.{PRIMARY_KEYS[name]} is not unique")
+    found: list[tuple[DataFrame, str]] = [(checks.check_not_null(required), "required column is NULL")]
+    for name in ("core.dim_date", "core.dim_inventory", "core.dim_staff"):
+        found.append((checks.check_unique(tables[name], PRIMARY_KEYS[name]),
+                      f"{name}.{PRIMARY_KEYS[name]} is not unique"))
     if variant == "current":
-        checks.assert_empty(checks.check_unique(tables["core.dim_inventory"], "inventory_id"),
-                            "core.dim_inventory.inventory_id is not unique")
+        found.append((checks.check_unique(tables["core.dim_inventory"], "inventory_id"),
+                      "core.dim_inventory.inventory_id is not unique"))
+    _assert_all(found)
     if level == "all":
-        for fact, column, dim, key in FACT_REFERENCES:
-            checks.assert_empty(checks.check_foreign_key(tables[fact], column, tables[dim], key),
-                                f"{fact}.{column} references a missing {dim} row")
+        verify_facts(tables)
+
+
+def verify_facts(tables: dict[str, DataFrame]) -> None:
+    """Fail on repeated fact keys or fact references without a dimension row."""
+    found = [(checks.check_unique(tables[n], PRIMARY_KEYS[n]), f"{n}.{PRIMARY_KEYS[n]} is not unique")
+             for n in ("core.fact_payment", "core.fact_rental")]
+    for fact, column, dim, key in FACT_REFERENCES:
+        found.append((checks.check_foreign_key(tables[fact], column, tables[dim], key),
+                      f"{fact}.{column} references a missing {dim} row"))
+    _assert_all(found)
+
+
+def _assert_all(found: list[tuple[DataFrame, str]]) -> None:
+    with ThreadPoolExecutor(max_workers=len(found)) as pool:
+        futures = [pool.submit(checks.assert_empty, df, what) for df, what in found]
+        wait(futures)
+        for f in futures:
+            f.result()
 
 
 def reset_warehouse(wh: Warehouse, variant: str = "history") -> dict[str, DataFrame]:

@@ -129,8 +129,7 @@ class Warehouse:
         return Transaction(self, run_ts)
 
     def _commit(self, txn: "Transaction") -> None:
-        self.refresh()
-        self._load_state()
+        state = self._load_state()
         seq = self._seq + 1
         rows = [(seq, txn.id, txn.run_ts, e.name, loc, e.mode, e.high_key, tag)
                 for e in txn.entries.values()
@@ -139,7 +138,19 @@ class Warehouse:
             return
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.commits_path))
-        self.refresh()
+        # Single writer: apply the commit to the cached state instead of re-reading the log.
+        for e in txn.entries.values():
+            cur = state.get(e.name)
+            if e.mode == "replace" or cur is None:
+                cur = TableVersion(e.name, [], None, None)
+                state[e.name] = cur
+            cur.folders.extend(e.folders)
+            if e.high_key is not None:
+                cur.high_key = e.high_key
+                self._high[e.name] = max(self._high.get(e.name, 0), e.high_key)
+            if e.tag:
+                self._tags.setdefault(e.name, set()).add(e.tag)
+        self._seq = seq
 
 
 def _entry_rows(entry: "_Entry") -> list[tuple[str | None, str | None]]:
