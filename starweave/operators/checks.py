@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .keys import assign_surrogate_keys
+
 
 class CheckFailed(RuntimeError):
     """A data-quality check found violating rows."""
@@ -127,22 +129,31 @@ def scd2_integrity(dim: DataFrame, key: str, pk: str) -> DataFrame:
     ``active_versions`` counts active rows, ``reversed_versions`` rows whose
     interval runs backwards, ``overlapping_pairs`` the unordered pairs of
     versions sharing more than one instant (touching ends are allowed).
-    Pairs are counted with a sweep over start and end events, never formed.
+
+    Pairs are counted, never formed.  Sweeping a key's start and end events in
+    time order (ends first at equal times), a start overlaps the versions open
+    just before it, ``2 * starts_before - events_before`` of them.  Summed over
+    the key's ``n`` starts this is ``n(n-1) - sum(events_before)``, and with
+    all events numbered in one global (key, time) order, ``events_before`` is
+    a start's position minus the key's first position.  So one numbering and
+    one aggregation per key suffice, and no key is ever swept in one task.
     """
     start, end = F.col("effective_date_from"), F.col("effective_date_to")
     counts = dim.groupBy(key).agg(
         F.sum(F.col("is_active").cast("long")).alias("active_versions"),
         F.sum((start > end).cast("long")).alias("reversed_versions"))
     spans = dim.filter(start < end).select(key, pk, start.alias("s"), end.alias("e"))
-    events = (spans.select(key, pk, F.col("s").alias("t"), F.lit(1).alias("kind"), F.lit(1).alias("delta"))
-              .unionByName(spans.select(key, pk, F.col("e").alias("t"), F.lit(0).alias("kind"),
-                                        F.lit(-1).alias("delta"))))
-    w = (Window.partitionBy(key).orderBy("t", "kind", pk)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    open_before = F.coalesce(F.sum("delta").over(w), F.lit(0))
-    pairs = (events.select(key, "kind", open_before.alias("open"))
-             .filter(F.col("kind") == 1).groupBy(key)
-             .agg(F.sum("open").cast("long").alias("overlapping_pairs")))
+    events = (spans.select(key, pk, F.col("s").alias("t"), F.lit(1).alias("kind"))
+              .unionByName(spans.select(key, pk, F.col("e").alias("t"), F.lit(0).alias("kind"))))
+    numbered, _ = assign_surrogate_keys(events, "_pos", 0, order=[key, "t", "kind", pk])
+    is_start = F.col("kind") == 1
+    per_key = numbered.groupBy(key).agg(
+        F.count(F.when(is_start, F.lit(1))).cast("long").alias("n"),
+        F.sum(F.when(is_start, F.col("_pos"))).alias("start_pos"),
+        F.min("_pos").alias("first_pos"))
+    n = F.col("n")
+    pairs = per_key.select(key, (n * (n - 1) - (F.col("start_pos") - n * F.col("first_pos")))
+                           .alias("overlapping_pairs"))
     out = counts.join(pairs, key, "left").select(
         key, F.coalesce("active_versions", F.lit(0)).cast("long").alias("active_versions"),
         F.coalesce("reversed_versions", F.lit(0)).cast("long").alias("reversed_versions"),

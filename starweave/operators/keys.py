@@ -33,21 +33,46 @@ def assign_surrogate_keys(df: DataFrame, key_col: str, start: int = 0,
     if order:
         df = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     fixed = df.checkpoint(eager=True)
-    counts = {r["p"]: r["n"] for r in
-              fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
-              .collect()}
+    counts = partition_counts(fixed)
     if not counts:
         return fixed.withColumn(key_col, F.lit(None).cast("long")), start
+    offsets, running = partition_offsets(counts, start)
+    keyed = fixed.select(*[F.col(c) for c in fixed.columns],
+                         (dense_position(offsets) + 1).cast("long").alias(key_col))
+    return keyed, running
+
+
+def partition_counts(fixed: DataFrame, *flags: Column) -> dict[int, tuple[int, ...]]:
+    """Rows per partition of a checkpointed frame, then rows per partition meeting each flag.
+
+    One small row per partition reaches the driver.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.count(F.when(f, F.lit(1))).alias(f"n{i}") for i, f in enumerate(flags)]
+    rows = fixed.groupBy(F.spark_partition_id().alias("p")).agg(*aggs).collect()
+    return {r["p"]: tuple(r[1:]) for r in rows} if flags else {r["p"]: r["n"] for r in rows}
+
+
+def partition_offsets(counts: dict[int, int], start: int = 0) -> tuple[list[int], int]:
+    """Running totals of ``counts`` before each partition, starting at ``start``; and the end."""
     offsets, running = [], start
-    for p in range(max(counts) + 1):
+    for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
+    return offsets, running
+
+
+def dense_position(offsets: list[int]) -> Column:
+    """``offsets[partition] + index of the row within its partition`` (0-based).
+
+    The index comes from ``monotonically_increasing_id``, which numbers the
+    rows reaching this projection in each partition from ``partition << 33``;
+    applied after a filter it numbers only the rows that pass.
+    """
     pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << 33))
+    within = F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << 33))
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
-    keyed = fixed.select(*[F.col(c) for c in fixed.columns],
-                         (offset + position + 1).cast("long").alias(key_col))
-    return keyed, running
+    return offset + within
 
 
 def row_identity() -> Column:

@@ -33,12 +33,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .extract import END_OF_TIME, START_OF_TIME, ts_lit
 from .keys import assign_surrogate_keys
 from .lookups import present_keys
+from .sequence import POS, number_in_order, with_next
 
 LOOKUP = "_lookup"
 
@@ -47,24 +48,17 @@ class DuplicateKeyError(ValueError):
     """A change batch that must hold one row per key holds several."""
 
 
-def _order_cols(order: Sequence[str | Column] | None) -> list[Column]:
-    if not order:
-        return [F.lit(0)]
-    return [F.col(c) if isinstance(c, str) else c for c in order]
-
-
 def scd2_apply(prior: DataFrame | None, changes: DataFrame, *, key: str, pk: str,
-               attrs: Sequence[str], order: Sequence[str | Column] | None = None,
+               attrs: Sequence[str], order: Sequence[str] | None = None,
                start_key: int = 0) -> tuple[DataFrame, int]:
     """Next state of a type-2 dimension after ``changes``; also the new high key.
 
     ``changes`` holds ``key``, ``last_update``, ``deleted``, the boolean
     ``_lookup`` and ``attrs``.  Without ``order`` it must hold one row per key
-    (a single batch); with ``order`` the rows of each key apply in that order.
+    (a single batch); with ``order`` (column names) the rows of each key apply
+    in that order.
     """
     attrs = list(attrs)
-    w = Window.partitionBy(key).orderBy(*_order_cols(order))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     close_at = F.coalesce(F.col("deleted"), F.col("last_update"))
 
     if prior is not None:
@@ -72,17 +66,30 @@ def scd2_apply(prior: DataFrame | None, changes: DataFrame, *, key: str, pk: str
         ch = changes.join(known, key, "left")
     else:
         ch = changes.withColumn("_prior", F.lit(None).cast("boolean"))
-
-    lookup_seen = F.max(F.col(LOOKUP).cast("int")).over(before)
-    present = F.coalesce(F.col("_prior"), F.lit(False)) | (F.coalesce(lookup_seen, F.lit(0)) == 1)
-    folded = ch.select(
-        key, *attrs, "last_update", "deleted", F.col(LOOKUP),
-        present.alias("_present"),
-        close_at.alias("_close_at"),
-        F.lead(close_at).over(w).alias("_next_close"),
-        F.lead(F.lit(True)).over(w).alias("_has_next"),
-        F.row_number().over(w).alias("_rn"),
-    )
+    ch = ch.withColumn("_close_at", close_at)
+    prior_seen = F.coalesce(F.col("_prior"), F.lit(False))
+
+    if order:
+        # Ordered changes fold per key; the sequence numbering keeps a heavily
+        # edited key spread over many tasks.
+        seq = number_in_order(ch, key, list(order))
+        per_key = seq.groupBy(key).agg(F.min(POS).alias("_first_pos"),
+                                       F.min(F.when(F.col(LOOKUP), F.col(POS))).alias("_first_lookup"))
+        seq = with_next(seq, key, ["_close_at"]).join(per_key, key)
+        present = prior_seen | F.coalesce(F.col("_first_lookup") < F.col(POS), F.lit(False))
+        folded = seq.select(
+            key, *attrs, "last_update", "deleted", F.col(LOOKUP), "_close_at",
+            present.alias("_present"),
+            F.col("_next__close_at").alias("_next_close"),
+            F.col("_next_found").alias("_has_next"),
+            (F.col(POS) == F.col("_first_pos")).alias("_first"))
+    else:
+        folded = ch.select(
+            key, *attrs, "last_update", "deleted", F.col(LOOKUP), "_close_at",
+            prior_seen.alias("_present"),
+            F.lit(None).cast(ch.schema["_close_at"].dataType).alias("_next_close"),
+            F.lit(False).alias("_has_next"),
+            F.lit(True).alias("_first"))
     has_next = F.coalesce(F.col("_has_next"), F.lit(False))
     created = F.col(LOOKUP) & (~F.col("_present") | F.col("deleted").isNull())
     initial_end = F.when(F.col("_present"), ts_lit(END_OF_TIME)).otherwise(
@@ -100,7 +107,7 @@ def scd2_apply(prior: DataFrame | None, changes: DataFrame, *, key: str, pk: str
     if prior is None:
         return added.select(*columns), high
 
-    first = folded.filter(F.col("_rn") == 1).select(
+    first = folded.filter(F.col("_first")).select(
         key, F.col("_close_at").alias("_first_close"), F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False)) & F.col("is_active").eqNullSafe(True)
     updated = prior.join(first, key, "left").select(

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .extract import ts_lit
 from .lookups import count_at_most
+from .sequence import latest_at_or_before
 
 
 def edit_stamp() -> F.Column:
@@ -73,15 +74,11 @@ def attribute_as_of(facts: DataFrame, fact_key: str, ts: str, edits: DataFrame,
     """Attach to each fact row the edit of its key in force at ``ts``.
 
     The edit in force is the one with the greatest stamp at or before ``ts``
-    (ties: greater ``edit_id``).  Each key's edits become validity intervals
-    from their stamp to the next edit's stamp, and facts join them on the key
-    with a range condition, so no fact ever meets more than one edit.  Facts
-    without an edit in force get NULLs.
+    (ties: greater ``edit_id``); ``edit_id`` and ``columns`` are attached,
+    NULL for facts without an edit in force.  Repeated deliveries of an edit
+    count once.  The lookup never gathers one key's facts or edits in a
+    single task (see :func:`starweave.operators.sequence.latest_at_or_before`).
     """
-    once = edits.dropDuplicates(["edit_id"]).withColumn("_stamp", edit_stamp())
-    w = Window.partitionBy(key).orderBy("_stamp", "edit_id")
-    spans = once.select(F.col(key).alias("_k"), "_stamp",
-                        F.lead("_stamp").over(w).alias("_next"), "edit_id", *columns)
-    cond = ((facts[fact_key] == spans["_k"]) & (spans["_stamp"] <= facts[ts])
-            & (spans["_next"].isNull() | (facts[ts] < spans["_next"])))
-    return facts.join(spans, cond, "left").drop("_k", "_stamp", "_next")
+    once = edits.dropDuplicates(["edit_id"])
+    return latest_at_or_before(facts, fact_key, ts, once, key, edit_stamp(), "edit_id",
+                               ["edit_id", *columns])
