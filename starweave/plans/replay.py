@@ -62,6 +62,8 @@ def staged_batches(edits: DataFrame, key: str, image: Sequence[str],
     visible_at = count_at_most(F.col("committed_at"), runs, strict=True) + 1
     per_run = (edits.withColumn("_vis", visible_at).filter(F.col("_vis") <= n)
                .groupBy(key, "_vis").agg(F.max(F.struct("edit_id", *image)).alias("_img")))
+    # After the partial aggregation a key has at most one row per run, so this
+    # window never holds more than len(runs) rows of a key, however hot it is.
     w = Window.partitionBy(key).orderBy("_vis")
     running = per_run.select(
         key, "_vis",
@@ -120,6 +122,7 @@ def replay_inventory_current(edits: DataFrame, film: DataFrame, runs: Sequence[d
     batches = staged_batches(edits, "inventory_id", INVENTORY_IMAGE, runs)
     changes = rental.with_film(batches.select("inventory_id", "film_id", "deleted", "_run"), film)
     effective = changes.filter(F.col("deleted").isNotNull() | F.col(LOOKUP))
+    # At most one staged row per key and run: the window is bounded by len(runs).
     w = Window.partitionBy("inventory_id").orderBy("_run")
     live = F.col("deleted").isNull()
     marked = effective.select(

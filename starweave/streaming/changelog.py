@@ -8,8 +8,8 @@ fact follows the payment feed: each micro-batch resolves its payments against
 fixed dimensions and appends the rows.
 
 Every micro-batch commits through the warehouse with its batch id as a tag.
-A batch replayed after a restart finds its tag and does nothing, so together
-with the stream checkpoint no change is lost or applied twice.
+A batch replayed after a restart finds its tag and only drains its input, so
+together with the stream checkpoint no change is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -37,6 +37,15 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
+def _drain(batch: DataFrame) -> None:
+    """Run an already-applied batch to the end without writing it.
+
+    A replayed batch must still pass through its stateful operators (the
+    ``edit_id`` de-duplication) so their state for the batch is committed.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def read_changes(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A change log folder (or glob) as a stream, each ``edit_id`` delivered once."""
@@ -58,6 +67,7 @@ def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
         tag = f"{stream_name}:{batch_id}"
         wh.refresh()
         if tag in wh.tags(table):
+            _drain(batch)
             return
         prior = wh.read_or_none(table)
         dim, high = merge(prior, batch, wh.high_key(table))
@@ -99,6 +109,7 @@ def follow_payments(stream: DataFrame, wh: Warehouse, rental_df: DataFrame,
         tag = f"{stream_name}:{batch_id}"
         wh.refresh()
         if tag in wh.tags(table):
+            _drain(batch)
             return
         facts = rental.fact_payment(batch, rental_df, dim_inventory, dim_staff, calendar,
                                     history=True, bounds=bounds).drop("payment_pk")
