@@ -249,6 +249,13 @@ def full_load_current(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_
     return load.full_load(src, wh, run_ts, variant="current").tables["report.sales_film"]
 
 
+def sales_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per store city of a first history load, staff resolved at payment time."""
+    t = _first_history_load(spark, root, "sales-city")[1].tables
+    return rental.sales_by_city_month(t["core.fact_payment"], t["core.dim_staff"],
+                                      t["core.dim_date"])
+
+
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame], names) -> DataFrame:
     parts = [tables[n].select(F.lit(n).alias("table_name")) for n in names]
     union = parts[0]

@@ -16,7 +16,8 @@ from ..operators.keys import assign_surrogate_keys, row_identity
 from ..operators.lookups import join_date_key, join_point_in_time
 from ..operators.scd import LOOKUP, scd1_apply, scd2_apply
 from ..sources.schemas import (FACT_PAYMENT_SCHEMA, FACT_RENTAL_SCHEMA, INVENTORY_ATTRS, MONEY,
-                               SALES_DATE_SCHEMA, SALES_FILM_SCHEMA, STAFF_ATTRS)
+                               SALES_CITY_MONTH_SCHEMA, SALES_DATE_SCHEMA, SALES_FILM_SCHEMA,
+                               STAFF_ATTRS)
 
 FILM_ATTRS = ("title", "rental_duration", "rental_rate", "length", "rating")
 
@@ -229,3 +230,25 @@ def sales_by_film(fact_payment: DataFrame, dim_inventory: DataFrame) -> DataFram
            .agg(F.sum("_amount").alias("amount"))
            .select(F.col("title").alias("film_title"), F.col("amount").cast(MONEY).alias("amount")))
     return _conform(out, SALES_FILM_SCHEMA)
+
+
+def sales_by_city_month(fact_payment: DataFrame, dim_staff: DataFrame,
+                        calendar: DataFrame) -> DataFrame:
+    """Monthly revenue per city of the store of the staff member who took each payment.
+
+    Each fact already points at the staff version valid at payment time
+    (history) or at the current row (current), so a staff member who moves to
+    another store takes later revenue to the new city and leaves earlier
+    revenue where it was.  Facts are summed per staff version and day before
+    any join; the calendar is broadcast (one row per day it covers) and the
+    staff dimension is joined as Spark sizes it.
+    """
+    per_day = fact_payment.groupBy("staff_fk", "payment_date_fk").agg(
+        F.sum("amount").alias("_amount"))
+    days = F.broadcast(calendar.select(F.col("date_dim_pk").alias("payment_date_fk"),
+                                       "year_actual", "month_actual"))
+    cities = dim_staff.select(F.col("staff_pk").alias("staff_fk"), "city_name")
+    out = (per_day.join(days, "payment_date_fk").join(cities, "staff_fk")
+           .groupBy("city_name", "year_actual", "month_actual")
+           .agg(F.sum("_amount").cast(MONEY).alias("amount")))
+    return _conform(out, SALES_CITY_MONTH_SCHEMA)
