@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sequence import POS, latest_at_or_before, number_in_order
+
 BOUNDS = ("closed", "half_open")
 
 
@@ -28,19 +30,68 @@ def within(ts: Column, start: Column, end: Column, bounds: str = "closed") -> Co
 
 
 def join_point_in_time(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                       ts: str, bounds: str = "closed", how: str = "inner") -> DataFrame:
+                       ts: str, bounds: str = "closed", how: str = "inner",
+                       max_versions: int = 64) -> DataFrame:
     """Join each fact row to the dimension versions valid at its ``ts``.
 
-    An equi-join on the business key with a range residual, so Spark plans a
-    hash or sort-merge join, never a nested loop.  ``is_active`` is ignored:
-    a row at a version boundary matches both versions when ``bounds`` is
-    closed, and only the newer one when it is half open.
+    ``is_active`` is ignored: a row at a version boundary matches both
+    versions when ``bounds`` is closed, and only the newer one when it is half
+    open.  Both strategies below are exact; which one runs depends on the
+    largest number of versions any key has (one aggregation over the
+    dimension):
+
+    * up to ``max_versions``: an equi-join on the business key with a range
+      residual, so each fact is compared with at most that many versions;
+    * above it: :func:`join_version_segments`, which never compares a fact
+      with more than the versions actually valid at its time.
     """
+    heaviest = (dim.groupBy(dim_key).agg(F.count(F.lit(1)).alias("_n"))
+                .agg(F.max("_n").alias("m")).collect()[0]["m"] or 0)
+    if heaviest > max_versions:
+        return join_version_segments(fact, dim, fact_key, dim_key, ts, bounds, how)
     cond = (fact[fact_key] == dim[dim_key]) & within(
         fact[ts], dim["effective_date_from"], dim["effective_date_to"], bounds)
     return fact.join(dim, cond, how)
 
 
+def join_version_segments(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                          ts: str, bounds: str = "closed", how: str = "inner") -> DataFrame:
+    """Point-in-time join that stays linear however many versions a key has.
+
+    Each key's timeline is cut at the distinct start and end instants of its
+    versions.  Numbering those instants in one global (key, time) order gives
+    every key two kinds of segments: the instant itself (id ``2q``) and the
+    open stretch up to the key's next instant (id ``2q + 1``).  A version
+    covers a contiguous run of segment ids, from its start instant to its end
+    instant (one short of it when half open), and lists them; versions that
+    do not overlap cover about three each.  A fact finds its segment from the
+    latest instant at or before its time
+    (:func:`starweave.operators.sequence.latest_at_or_before`) and joins the
+    versions listed for that segment.  Neither side is ever grouped by key.
+    """
+    if bounds not in BOUNDS:
+        raise ValueError(f"bounds must be one of {BOUNDS}, not {bounds!r}")
+    frm, to = "effective_date_from", "effective_date_to"
+    instants = (dim.select(F.col(dim_key).alias("_k"), F.col(frm).alias("_t"))
+                .unionByName(dim.select(F.col(dim_key).alias("_k"), F.col(to).alias("_t")))
+                .filter(F.col("_k").isNotNull() & F.col("_t").isNotNull()).distinct())
+    numbered = number_in_order(instants, "_k", ["_t"])
+    starts = numbered.select("_k", F.col("_t").alias("_tf"), F.col(POS).alias("_qf"))
+    ends = numbered.select("_k", F.col("_t").alias("_tt"), F.col(POS).alias("_qt"))
+    placed = (dim.select("*", F.col(dim_key).alias("_k"), F.col(frm).alias("_tf"),
+                         F.col(to).alias("_tt"))
+              .join(starts, ["_k", "_tf"]).join(ends, ["_k", "_tt"]))
+    lo = F.col("_qf") * 2
+    hi = F.col("_qt") * 2 if bounds == "closed" else F.col("_qt") * 2 - 1
+    covering = placed.filter(lo <= hi).select(
+        *[F.col(c) for c in dim.columns], F.explode(F.sequence(lo, hi)).alias("_seg"))
+    located = latest_at_or_before(fact, fact_key, ts, numbered, "_k", "_t", POS,
+                                  [POS, "_t"])
+    seg = F.when(F.col("_t") == F.col(ts), F.col(POS) * 2).otherwise(F.col(POS) * 2 + 1)
+    facts = located.select(*[F.col(c) for c in fact.columns], seg.alias("_seg"))
+    return facts.join(covering, "_seg", how).drop("_seg")
+
+
 def calendar_keys(calendar: DataFrame, alias: str) -> DataFrame:
     """``(date_actual, <alias>)`` from the calendar, for one role of the date key."""
     return calendar.select(F.col("date_actual").alias(f"{alias}_day"),

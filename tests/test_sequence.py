@@ -1,4 +1,4 @@
-"""Ordered neighbours, as-of lookups, the overlap count and ordered type-2 folds.
+"""Ordered neighbours, as-of lookups, point-in-time joins, the overlap count and type-2 folds.
 
 Each operator is compared with a brute-force Python version on small rows
 built here, with a hot key, ties, NULLs and keys without events.
@@ -10,10 +10,12 @@ import datetime as dt
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.checks import scd2_integrity
+from starweave.operators.lookups import join_point_in_time
 from starweave.operators.scd import LOOKUP, scd2_apply
 from starweave.operators.sequence import (POS, latest_at_or_before, number_in_order,
                                           with_next)
@@ -162,3 +164,50 @@ def test_ordered_fold_on_top_of_a_prior_dimension(spark):
     assert _versions(folded) == _versions(stepwise)
     assert fh == h
     assert LOOKUP not in folded.columns
+
+
+def _brute_versions(facts, versions, bounds):
+    out = []
+    for fid, k, ts in facts:
+        for pk, vk, f, e in versions:
+            if k is None or ts is None or vk != k or f is None or e is None:
+                continue
+            if f <= ts and (ts <= e if bounds == "closed" else ts < e):
+                out.append((fid, k, ts, pk))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("bounds", ["closed", "half_open"])
+def test_version_segments_match_interval_test(spark, bounds):
+    rng = random.Random(17)
+    versions = []
+    # Key 1 is hot: many consecutive versions, zero-length ones and a long
+    # version overlapping the rest; others get reversed and touching versions.
+    t = 0
+    for pk in range(120):
+        step = rng.choice([0, 1, 2, 3])
+        versions.append((pk, 1, _t(t), _t(t + step)))
+        t += step
+    versions.append((500, 1, _t(10), _t(200)))
+    for pk in range(600, 680):
+        s = rng.randint(0, 60)
+        versions.append((pk, rng.randint(2, 9), _t(s), _t(s + rng.randint(-4, 15))))
+    versions += [(900, 10, None, _t(5)), (901, None, _t(0), _t(9))]
+    facts = [(i, 1 if rng.random() < 0.6 else rng.randint(2, 11), _t(rng.randint(-3, 230)))
+             for i in range(500)]
+    facts += [(2000, None, _t(3)), (2001, 1, None), (2002, 10, _t(2)), (2003, 1, _t(0)),
+              (2003, 1, _t(0))]
+    schema = T.StructType([T.StructField("version_pk", T.LongType()),
+                           T.StructField("dim_key", T.LongType()),
+                           T.StructField("effective_date_from", T.TimestampNTZType()),
+                           T.StructField("effective_date_to", T.TimestampNTZType())])
+    dim = spark.createDataFrame(versions, schema)
+    fa = spark.createDataFrame(facts, "fact_id long, k long, ts timestamp_ntz")
+    want = _brute_versions(facts, versions, bounds)
+    for max_versions in (0, 10_000):
+        got = join_point_in_time(fa, dim, "k", "dim_key", "ts", bounds, max_versions=max_versions)
+        assert got.columns == ["fact_id", "k", "ts", "version_pk", "dim_key",
+                               "effective_date_from", "effective_date_to"]
+        rows = sorted(((r["fact_id"], r["k"], r["ts"], r["version_pk"]) for r in got.collect()),
+                      key=repr)
+        assert rows == want, max_versions
