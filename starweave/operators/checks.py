@@ -55,6 +55,31 @@ def check_unique(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
             .filter(F.col("row_count") > 1))
 
 
+def check_calendar_coverage(calendar: DataFrame, activity: Iterable[tuple[DataFrame, str]]
+                            ) -> DataFrame:
+    """Activity days inside the calendar's range without exactly one calendar row.
+
+    ``activity`` pairs a table with one of its timestamp columns.  Each table
+    is reduced to its distinct days inside the calendar's range first (the
+    range test reaches the scan; partial aggregation runs before the
+    shuffle), so only one row per day meets the calendar.  Returns
+    ``(day, calendar_rows)`` for every such day holding no row or several.
+    """
+    days = None
+    for df, column in activity:
+        d = df.select(F.col(column).cast("date").alias("day")).filter(F.col("day").isNotNull())
+        days = d if days is None else days.unionByName(d)
+    lo, hi = calendar.agg(F.min("date_actual"), F.max("date_actual")).collect()[0]
+    if lo is None:
+        return days.limit(0).select("day", F.lit(0).cast("long").alias("calendar_rows"))
+    inside = days.filter(F.col("day").between(F.lit(lo), F.lit(hi))).distinct()
+    per_day = calendar.groupBy(F.col("date_actual").alias("day")).agg(
+        F.count(F.lit(1)).alias("calendar_rows"))
+    return (inside.join(per_day, "day", "left")
+            .select("day", F.coalesce("calendar_rows", F.lit(0)).cast("long").alias("calendar_rows"))
+            .filter(F.col("calendar_rows") != 1))
+
+
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """``(child_id, ref_value)`` for child rows whose non-NULL reference has no parent."""
     parents = parent.select(F.col(parent_key).alias("_parent_key"))

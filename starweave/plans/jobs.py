@@ -295,17 +295,27 @@ def restart_after_failure(spark: SparkSession, root: str, variant: str = "histor
 
 # --- calendar and warehouse maintenance --------------------------------------------
 
+def _checked_calendar(src: SourceTables, calendar: DataFrame) -> DataFrame:
+    """Fail unless every payment and rental day inside the calendar has exactly one row."""
+    checks.assert_empty(
+        checks.check_calendar_coverage(calendar, [(src.read("payment"), "payment_date"),
+                                                  (src.read("rental"), "rental_date")]),
+        "payment or rental day without exactly one calendar row")
+    return calendar
+
+
 def load_date_dimension(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
                         days: int = CALENDAR_DAYS) -> DataFrame:
-    """The calendar dimension for ``days`` days from ``start``."""
-    return load.load_calendar(_warehouse(spark, "calendar"), start, days)
+    """The calendar dimension for ``days`` days from ``start``, checked against the activity days."""
+    calendar = load.load_calendar(_warehouse(spark, "calendar"), start, days)
+    return _checked_calendar(SourceTables(spark, root), calendar)
 
 
 def extend_date_dimension(spark: SparkSession, root: str, start: dt.date = dt.date(2022, 12, 31),
                           days: int = 731) -> DataFrame:
     """The default calendar extended by ``days`` days from ``start`` (overlap rejected)."""
     wh = _warehouse(spark, "calendar", calendar=True)
-    return load.load_calendar(wh, start, days)
+    return _checked_calendar(SourceTables(spark, root), load.load_calendar(wh, start, days))
 
 
 def reset_warehouse(spark: SparkSession, root: str, variant: str = "history") -> DataFrame:

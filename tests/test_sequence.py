@@ -211,3 +211,20 @@ def test_version_segments_match_interval_test(spark, bounds):
         rows = sorted(((r["fact_id"], r["k"], r["ts"], r["version_pk"]) for r in got.collect()),
                       key=repr)
         assert rows == want, max_versions
+
+
+def test_calendar_coverage_reports_missing_and_repeated_days(spark):
+    from starweave.functions.calendar import generate_calendar
+    from starweave.operators.checks import check_calendar_coverage
+
+    calendar = generate_calendar(spark, dt.date(2020, 1, 1), 10)
+    # Day 2020-01-04 is removed and 2020-01-06 doubled; activity also falls
+    # outside the range and on a NULL time, which the check ignores.
+    broken = (calendar.filter(F.col("date_actual") != dt.date(2020, 1, 4))
+              .unionByName(calendar.filter(F.col("date_actual") == dt.date(2020, 1, 6))))
+    acts = spark.createDataFrame(
+        [(_t(h),) for h in (0, 30, 3 * 24 + 5, 5 * 24 + 1, 5 * 24 + 2, 40 * 24)] + [(None,)],
+        "ts timestamp_ntz")
+    got = sorted(tuple(r) for r in check_calendar_coverage(broken, [(acts, "ts")]).collect())
+    assert got == [(dt.date(2020, 1, 4), 0), (dt.date(2020, 1, 6), 2)]
+    assert check_calendar_coverage(calendar, [(acts, "ts")]).count() == 0
