@@ -61,8 +61,8 @@ def check_calendar_coverage(calendar: DataFrame, activity: Iterable[tuple[DataFr
 
     ``activity`` pairs a table with one of its timestamp columns.  Each table
     is reduced to its distinct days inside the calendar's range first (the
-    range test reaches the scan; partial aggregation runs before the
-    shuffle), so only one row per day meets the calendar.  Returns
+    range test and a partial aggregation run before the shuffle), so only
+    one row per day meets the calendar.  Returns
     ``(day, calendar_rows)`` for every such day holding no row or several.
     """
     days = None
