@@ -597,7 +597,7 @@ def stream_staff_history(spark: SparkSession, root: str) -> DataFrame:
     changelog.follow_dimension(stream, wh, "core.dim_staff",
                                changelog.staff_merge(src.read("store"), src.read("address"),
                                                      src.read("city")),
-                               f"{wh.root}/_streams/staff", "staff_edits")
+                               f"{wh.root}/_streams/staff", "staff_edits", key="staff_id")
     wh.refresh()
     return wh.read("core.dim_staff")
 

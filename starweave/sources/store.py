@@ -208,8 +208,11 @@ class Transaction:
         return out
 
     def append(self, name: str, df: DataFrame, part: str, schema: T.StructType | None = None,
-               tag: str | None = None, high_key: int | None = None) -> None:
-        """Add one more folder to ``name`` (rerunning the same ``part`` rewrites it)."""
+               tag: str | None = None, high_key: int | None = None) -> DataFrame:
+        """Add one more folder to ``name`` (rerunning the same ``part`` rewrites it).
+
+        Returns the added rows read back from storage.
+        """
         schema = schema or self.warehouse._schemas.get(name)
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -217,6 +220,7 @@ class Transaction:
         folder = f"{self.warehouse.root}/tables/{name}/part-{part}"
         df.write.mode("overwrite").parquet(folder)
         self.entries[name] = _Entry(name, "append", [folder], high_key, tag)
+        return _read_folders(self.spark, [folder], schema or df.schema)
 
     def mark(self, name: str, tag: str) -> None:
         """Record a tag (such as a processed stream batch) on a written table."""

@@ -3,7 +3,8 @@
 Dimensions follow a change log: each micro-batch drops edits already seen
 (streaming de-duplication on ``edit_id``, kept in the checkpointed state
 store), orders the rest by ``committed_at`` then ``edit_id`` and folds them,
-edit by edit, into the type-2 dimension in one pass per key.  The payment
+edit by edit, into the type-2 dimension in one pass per key; keys that
+receive an edit older than one already applied are rebuilt in order.  The payment
 fact follows the payment feed: each micro-batch resolves its payments against
 fixed dimensions and appends the rows.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.keys import assign_surrogate_keys
@@ -57,23 +59,57 @@ def read_changes(spark: SparkSession, path: str, schema: T.StructType,
 
 def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
                      merge: Callable[[DataFrame | None, DataFrame, int], tuple[DataFrame, int]],
-                     checkpoint: str, stream_name: str, available_now: bool = True) -> None:
+                     checkpoint: str, stream_name: str, key: str = "inventory_id",
+                     available_now: bool = True) -> None:
     """Fold each micro-batch of edits into ``table`` and publish it.
 
     ``merge(prior, edits, start_key)`` returns the next dimension and its high
-    key; the edits of one batch apply in ``committed_at``, ``edit_id`` order.
+    key; edits apply in ``committed_at``, ``edit_id`` order.  The applied
+    edits are kept in ``<table>_edits`` and the order of the latest one in
+    ``<table>_last_edit``.  A batch that starts after that mark (the usual
+    case, a log read in commit order) folds onto the dimension as it is.  A
+    batch holding an edit older than one already applied to the same key
+    rebuilds just those keys from all their edits, in order, with new
+    surrogate keys, so the result never depends on how the edits were split
+    into batches.
     """
+    edits_table, mark_table = f"{table}_edits", f"{table}_last_edit"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"{stream_name}:{batch_id}"
         wh.refresh()
-        if tag in wh.tags(table):
+        if tag in wh.tags(edits_table):
             _drain(batch)
             return
-        prior = wh.read_or_none(table)
-        dim, high = merge(prior, batch, wh.high_key(table))
         txn = wh.begin()
-        txn.write(table, dim, high_key=max(high, wh.high_key(table)))
-        txn.mark(table, tag)
+        edits = txn.append(edits_table, batch, part=f"{stream_name}-{batch_id}", tag=tag)
+        order = F.struct(*EDIT_ORDER)
+        first, last = edits.agg(F.min(order), F.max(order)).collect()[0]
+        if first is None:
+            txn.commit()
+            return
+        prior, start = wh.read_or_none(table), wh.high_key(table)
+        mark = wh.read_or_none(mark_table)
+        previous = tuple(mark.collect()[0]) if mark is not None else None
+        late = None
+        if prior is not None and previous is not None and tuple(first) <= previous:
+            firsts = edits.groupBy(key).agg(F.min(order).alias("_first"))
+            late = (wh.read(edits_table).join(firsts, key).filter(order > F.col("_first"))
+                    .select(key).distinct().checkpoint(eager=True))
+            if late.isEmpty():
+                late = None
+        if late is None:
+            dim, high = merge(prior, edits, start)
+        else:
+            kept, kept_high = merge(prior.join(late, key, "left_anti"),
+                                    edits.join(late, key, "left_anti"), start)
+            history = (wh.read(edits_table).join(late, key, "left_semi")
+                       .unionByName(edits.join(late, key, "left_semi")))
+            rebuilt, high = merge(None, history, kept_high)
+            dim = kept.unionByName(rebuilt)
+        txn.write(table, dim, high_key=max(high, start))
+        newest = max(previous, tuple(last)) if previous is not None else tuple(last)
+        txn.write(mark_table, wh.spark.createDataFrame([newest], edits.select(*EDIT_ORDER).schema))
         txn.commit()
 
     _run(stream, handle, checkpoint, available_now)

@@ -2,14 +2,18 @@
 
 The change log of the odd tables (repeated deliveries included) is split by
 commit time into two files, so the stream sees two micro-batches in commit
-order.  Restarting from a lost checkpoint replays the same batch ids, which
-the warehouse recognises by their tags and skips.
+order, or with the newer edits first, which the fold must still apply in
+commit order.  Restarting from a lost checkpoint replays the same batch
+ids, which the warehouse recognises by their tags and skips.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -26,13 +30,20 @@ def _rows(df):
     return sorted(tuple(r) for r in df.select(*COLS).collect())
 
 
-def test_stream_follows_change_log_once(spark, odd):
+@pytest.mark.parametrize("newer_first", [False, True])
+def test_stream_follows_change_log_once(spark, odd, newer_first):
     src = SourceTables(spark, odd)
     edits, film = src.read("inventory_edits"), src.read("film")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed = f"{root}/feed"
-    edits.filter(F.col("committed_at") < F.lit(SPLIT)).coalesce(1).write.parquet(f"{feed}/a")
-    edits.filter(F.col("committed_at") >= F.lit(SPLIT)).coalesce(1).write.parquet(f"{feed}/b")
+    older = edits.filter(F.col("committed_at") < F.lit(SPLIT))
+    newer = edits.filter(F.col("committed_at") >= F.lit(SPLIT))
+    # The file source delivers files in the order they were written; with
+    # newer_first the second batch holds edits older than ones already applied.
+    first, second = (newer, older) if newer_first else (older, newer)
+    first.coalesce(1).write.parquet(f"{feed}/a")
+    time.sleep(1.1)
+    second.coalesce(1).write.parquet(f"{feed}/b")
 
     wh = load.open_warehouse(spark, f"{root}/wh", "history")
     merge = changelog.inventory_merge(film)
@@ -48,8 +59,11 @@ def test_stream_follows_change_log_once(spark, odd):
     batch, high = rental.dim_inventory_history(None, edits.dropDuplicates(["edit_id"]), film,
                                                order=changelog.EDIT_ORDER)
     assert _rows(streamed) == _rows(batch)
-    assert wh.high_key("core.dim_inventory") == high
-    assert {"edits:0", "edits:1"} <= wh.tags("core.dim_inventory")
+    keys = [r["inventory_pk"] for r in streamed.select("inventory_pk").collect()]
+    assert len(set(keys)) == len(keys) and max(keys) <= wh.high_key("core.dim_inventory")
+    if not newer_first:
+        assert wh.high_key("core.dim_inventory") == high
+    assert {"edits:0", "edits:1"} <= wh.tags("core.dim_inventory_edits")
 
     # Same checkpoint: nothing new arrives.  Lost checkpoint: batches 0 and 1
     # are delivered again and skipped by their tags.
