@@ -531,32 +531,65 @@ def _run_log(spark: SparkSession, names: list[str], runs: list[dt.datetime]) ->
 
 
 def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime] | None = None) -> DataFrame:
-    """Quarterly history loads of both dimensions, then facts and marts; per-title sales."""
+    """Quarterly history loads of both dimensions, then facts and marts; per-title sales.
+
+    The two dimension replays and the staging snapshots are independent and
+    run as concurrent jobs, as do the payment chain (fact, then marts) and
+    the rental fact; everything is published in one commit.
+    """
     src = SourceTables(spark, root)
     runs = runs or replay.quarterly_runs()
     wh = _warehouse(spark, "replay-full", calendar=True)
-    inv, inv_high, inv_last = replay.replay_inventory_history(
-        src.read("inventory_edits"), src.read("film"), runs)
-    staff, staff_high, staff_last = replay.replay_staff_history(
-        src.read("staff_edits"), src.read("store"), src.read("address"), src.read("city"), runs)
     txn = wh.begin(runs[-1])
     schemas = warehouse_schemas()
-    for name in load.SNAPSHOT_TABLES:
-        txn.write(f"staging.{name}", extract.snapshot(src.read(name), schemas[f"staging.{name}"]))
-    txn.write("staging.inventory", inv_last)
-    txn.write("staging.staff", staff_last)
-    txn.write(WATERMARK_LOG, _run_log(spark, ["staging.inventory", "staging.staff"], runs))
-    dim_inv = txn.write("core.dim_inventory", inv, high_key=inv_high)
-    dim_staff = txn.write("core.dim_staff", staff, high_key=staff_high)
+
+    def no_hook(name: str) -> None:
+        return None
+
+    def inventory() -> DataFrame:
+        dim, high, last = replay.replay_inventory_history(
+            src.read("inventory_edits"), src.read("film"), runs)
+        txn.write("staging.inventory", last)
+        return txn.write("core.dim_inventory", dim, high_key=high)
+
+    def staff() -> DataFrame:
+        dim, high, last = replay.replay_staff_history(
+            src.read("staff_edits"), src.read("store"), src.read("address"), src.read("city"), runs)
+        txn.write("staging.staff", last)
+        return txn.write("core.dim_staff", dim, high_key=high)
+
+    def snap(name: str):
+        return lambda: txn.write(f"staging.{name}",
+                                 extract.snapshot(src.read(name), schemas[f"staging.{name}"]))
+
+    first = load.run_steps({
+        "core.dim_inventory": inventory, "core.dim_staff": staff,
+        **{f"staging.{n}": snap(n) for n in load.SNAPSHOT_TABLES},
+        WATERMARK_LOG: lambda: txn.write(
+            WATERMARK_LOG, _run_log(spark, ["staging.inventory", "staging.staff"], runs)),
+    }, no_hook)
+    dim_inv, dim_staff = first["core.dim_inventory"], first["core.dim_staff"]
     calendar = wh.read("core.dim_date")
-    payment, rentals = txn.read("staging.payment"), txn.read("staging.rental")
-    fact_pay = txn.write("core.fact_payment", rental.fact_payment(
-        payment, rentals, dim_inv, dim_staff, calendar))
-    txn.write("core.fact_rental", rental.fact_rental(rentals, payment, dim_inv, dim_staff, calendar))
-    txn.write("report.sales_date", rental.sales_by_date(fact_pay, calendar))
-    sales_film = txn.write("report.sales_film", rental.sales_by_film(fact_pay, dim_inv))
+    payment, rentals = first["staging.payment"], first["staging.rental"]
+
+    def payment_chain() -> DataFrame:
+        fact_pay = txn.write("core.fact_payment", rental.fact_payment(
+            payment, rentals, dim_inv, dim_staff, calendar))
+        marts = load.run_steps({
+            "report.sales_date": lambda: txn.write("report.sales_date",
+                                                   rental.sales_by_date(fact_pay, calendar)),
+            "report.sales_film": lambda: txn.write("report.sales_film",
+                                                   rental.sales_by_film(fact_pay, dim_inv)),
+        }, no_hook)
+        return marts["report.sales_film"]
+
+    out = load.run_steps({
+        "payment": payment_chain,
+        "core.fact_rental": lambda: txn.write("core.fact_rental", rental.fact_rental(
+            rentals, payment, dim_inv, dim_staff, calendar)),
+    }, no_hook)
     txn.commit()
-    return sales_film
+    return out["payment"]
 
 
 def dim_inventory_as_of(spark: SparkSession, root: str,

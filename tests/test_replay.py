@@ -13,9 +13,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.functions.calendar import generate_calendar
 from starweave.operators.extract import filter_changed
 from starweave.operators.snapshots import table_as_of
-from starweave.plans import rental, replay
+from starweave.plans import jobs, rental, replay
 from starweave.sources.schemas import INVENTORY_ATTRS
 from starweave.sources.tables import SourceTables
 
@@ -68,3 +69,17 @@ def test_current_replay_equals_successive_loads(spark, sources):
     got = sorted(tuple(r) for r in folded.select(*cols).collect())
     assert got == want
     assert folded.groupBy("inventory_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_full_replay_publishes_the_mart_of_its_replayed_dimensions(spark, odd):
+    src = SourceTables(spark, odd)
+    runs = replay.quarterly_runs()
+    inv, _, _ = replay.replay_inventory_history(src.read("inventory_edits"), src.read("film"), runs)
+    staff, _, _ = replay.replay_staff_history(src.read("staff_edits"), src.read("store"),
+                                              src.read("address"), src.read("city"), runs)
+    inv, staff = _freeze(spark, inv), _freeze(spark, staff)
+    calendar = generate_calendar(spark)
+    facts = rental.fact_payment(src.read("payment"), src.read("rental"), inv, staff, calendar)
+    want = sorted(tuple(r) for r in rental.sales_by_film(facts, inv).collect())
+    got = sorted(tuple(r) for r in jobs.replay_full_history(spark, odd).collect())
+    assert got == want
