@@ -130,19 +130,42 @@ def _all_rows(src: SourceTables, name: str, variant: str = "history") -> DataFra
     return extract.snapshot(src.read(name), warehouse_schemas(variant)[f"staging.{name}"])
 
 
+def _no_hook(name: str) -> None:
+    return None
+
+
+def _publish_dims(wh: Warehouse, builders) -> dict[str, DataFrame]:
+    """Build and write both dimensions as concurrent jobs; publish them together."""
+    txn = wh.begin()
+
+    def step(name, build):
+        def run() -> DataFrame:
+            dim, high = build()
+            return txn.write(name, dim, high_key=high)
+        return run
+
+    out = load.run_steps({name: step(name, build) for name, build in builders.items()}, _no_hook)
+    txn.commit()
+    return out
+
+
 def _history_dims(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
-    inv, inv_high = rental.dim_inventory_history(None, _all_rows(src, "inventory"), src.read("film"))
-    staff, staff_high = rental.dim_staff_history(
-        None, _all_rows(src, "staff"), src.read("store"), src.read("address"), src.read("city"))
-    return _publish(wh, {"core.dim_inventory": (inv, inv_high), "core.dim_staff": (staff, staff_high)})
+    return _publish_dims(wh, {
+        "core.dim_inventory": lambda: rental.dim_inventory_history(
+            None, _all_rows(src, "inventory"), src.read("film")),
+        "core.dim_staff": lambda: rental.dim_staff_history(
+            None, _all_rows(src, "staff"), src.read("store"), src.read("address"), src.read("city")),
+    })
 
 
 def _current_dims(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
-    inv, inv_high = rental.dim_inventory_current(
-        None, _all_rows(src, "inventory", "current"), src.read("film"))
-    staff, staff_high = rental.dim_staff_current(
-        _all_rows(src, "staff", "current"), src.read("store"), src.read("address"), src.read("city"))
-    return _publish(wh, {"core.dim_inventory": (inv, inv_high), "core.dim_staff": (staff, staff_high)})
+    return _publish_dims(wh, {
+        "core.dim_inventory": lambda: rental.dim_inventory_current(
+            None, _all_rows(src, "inventory", "current"), src.read("film")),
+        "core.dim_staff": lambda: rental.dim_staff_current(
+            _all_rows(src, "staff", "current"), src.read("store"), src.read("address"),
+            src.read("city")),
+    })
 
 
 def dim_inventory_history(spark: SparkSession, root: str) -> DataFrame:
@@ -542,10 +565,6 @@ def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime]
     wh = _warehouse(spark, "replay-full", calendar=True)
     txn = wh.begin(runs[-1])
     schemas = warehouse_schemas()
-
-    def no_hook(name: str) -> None:
-        return None
-
     def inventory() -> DataFrame:
         dim, high, last = replay.replay_inventory_history(
             src.read("inventory_edits"), src.read("film"), runs)
@@ -567,7 +586,7 @@ def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime]
         **{f"staging.{n}": snap(n) for n in load.SNAPSHOT_TABLES},
         WATERMARK_LOG: lambda: txn.write(
             WATERMARK_LOG, _run_log(spark, ["staging.inventory", "staging.staff"], runs)),
-    }, no_hook)
+    }, _no_hook)
     dim_inv, dim_staff = first["core.dim_inventory"], first["core.dim_staff"]
     calendar = wh.read("core.dim_date")
     payment, rentals = first["staging.payment"], first["staging.rental"]
@@ -580,14 +599,14 @@ def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime]
                                                    rental.sales_by_date(fact_pay, calendar)),
             "report.sales_film": lambda: txn.write("report.sales_film",
                                                    rental.sales_by_film(fact_pay, dim_inv)),
-        }, no_hook)
+        }, _no_hook)
         return marts["report.sales_film"]
 
     out = load.run_steps({
         "payment": payment_chain,
         "core.fact_rental": lambda: txn.write("core.fact_rental", rental.fact_rental(
             rentals, payment, dim_inv, dim_staff, calendar)),
-    }, no_hook)
+    }, _no_hook)
     txn.commit()
     return out["payment"]
 
