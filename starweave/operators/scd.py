@@ -20,9 +20,11 @@ version.  Inactive versions and keys without a change are left as they are.
 
 Several ordered changes of one key (successive loads, or a change log
 applied edit by edit) fold in a single pass: the version opened by one change
-is closed by the next change of the key, which a ``lead`` over the key's
-changes gives directly.  So replaying any number of batches costs one shuffle
-of the changes by key, and the result equals applying them one at a time.
+is closed by the next change of the key.  The changes are numbered in one
+global (key, order) sequence and each finds its successor by position
+(:mod:`starweave.operators.sequence`), so replaying any number of batches
+costs a fixed number of shuffles, no key is gathered in one task, and the
+result equals applying the batches one at a time.
 
 Type 1 (:func:`scd1_apply`) removes keys whose change is a deletion, then
 overwrites the attributes of known live keys (NULL overwrites a value) and
