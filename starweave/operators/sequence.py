@@ -53,8 +53,9 @@ def latest_at_or_before(facts: DataFrame, fact_key: str, fact_ts: str, events: D
     """Attach to each fact the ``cols`` of its key's latest event at or before ``fact_ts``.
 
     The latest event has the greatest ``event_ts`` not after the fact's time,
-    ties going to the greater ``tiebreak``.  Facts without such an event get
-    NULLs; every fact row is kept once.
+    ties going to the greater ``tiebreak``; an event without a time never
+    counts.  Facts without such an event get NULLs; every fact row is kept
+    once.
 
     Facts and events are sorted together by (key, time, events first at equal
     times, tiebreak) and numbered densely.  The number of events before a fact
@@ -68,11 +69,11 @@ def latest_at_or_before(facts: DataFrame, fact_key: str, fact_ts: str, events: D
     checkpoint_dir(spark)
     ts = F.col(event_ts) if isinstance(event_ts, str) else event_ts
     fact_cols = facts.columns
-    payload = events.select(F.col(event_key).alias("_k"), ts.alias("_t"), F.lit(0).alias("_kind"),
-                            F.col(tiebreak).alias("_tie"),
-                            F.struct(*[F.col(c) for c in cols]).alias("_ev"),
-                            F.lit(None).cast(facts.select(F.struct(*fact_cols)).schema[0].dataType)
-                            .alias("_fact"))
+    fact_type = facts.select(F.struct(*fact_cols)).schema[0].dataType
+    payload = events.filter(ts.isNotNull()).select(
+        F.col(event_key).alias("_k"), ts.alias("_t"), F.lit(0).alias("_kind"),
+        F.col(tiebreak).alias("_tie"), F.struct(*[F.col(c) for c in cols]).alias("_ev"),
+        F.lit(None).cast(fact_type).alias("_fact"))
     rows = facts.select(F.col(fact_key).alias("_k"), F.col(fact_ts).alias("_t"),
                         F.lit(1).alias("_kind"), F.lit(None).cast(payload.schema["_tie"].dataType)
                         .alias("_tie"),

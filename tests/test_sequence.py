@@ -63,10 +63,13 @@ def test_latest_at_or_before_matches_brute_force(spark):
                f"v{i}") for i in range(60)]
     # Ties on time within a key, decided by the greater id.
     events += [(100, 3, _t(10), "tie-low"), (101, 3, _t(10), "tie-high")]
+    # An event without a time, on a key whose facts have no other event.
+    events += [(102, 8, None, "no-time")]
     facts = [(i, 1 if rng.random() < 0.5 else rng.randint(2, 7), _t(rng.randint(-5, 45)))
              for i in range(300)]
     # Odd rows: NULL key, NULL time, a key with no events, a fact exactly at an event.
-    facts += [(900, None, _t(20)), (901, 2, None), (902, 9, _t(30)), (903, 3, _t(10))]
+    facts += [(900, None, _t(20)), (901, 2, None), (902, 9, _t(30)), (903, 3, _t(10)),
+              (904, 8, _t(30))]
     ev = spark.createDataFrame(events, "edit_id long, k long, stamp timestamp_ntz, val string")
     fa = spark.createDataFrame(facts, "fact_id long, k long, ts timestamp_ntz")
     got = latest_at_or_before(fa, "k", "ts", ev, "k", "stamp", "edit_id", ["edit_id", "val"])
