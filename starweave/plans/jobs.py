@@ -279,6 +279,13 @@ def sales_by_city_month(spark: SparkSession, root: str) -> DataFrame:
                                       t["core.dim_date"])
 
 
+def overdue_rentals_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+    """Returned and overdue rentals per store city and month of a first history load."""
+    t = _first_history_load(spark, root, "overdue")[1].tables
+    return rental.overdue_rentals_by_city_month(t["core.fact_rental"], t["core.dim_inventory"],
+                                                t["core.dim_staff"], t["core.dim_date"])
+
+
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame], names) -> DataFrame:
     parts = [tables[n].select(F.lit(n).alias("table_name")) for n in names]
     union = parts[0]

@@ -16,7 +16,7 @@ from ..operators.keys import assign_surrogate_keys, row_identity
 from ..operators.lookups import join_date_key, join_point_in_time
 from ..operators.scd import LOOKUP, scd1_apply, scd2_apply
 from ..sources.schemas import (FACT_PAYMENT_SCHEMA, FACT_RENTAL_SCHEMA, INVENTORY_ATTRS, MONEY,
-                               SALES_CITY_MONTH_SCHEMA, SALES_DATE_SCHEMA, SALES_FILM_SCHEMA,
+                               OVERDUE_CITY_MONTH_SCHEMA, SALES_CITY_MONTH_SCHEMA, SALES_DATE_SCHEMA, SALES_FILM_SCHEMA,
                                STAFF_ATTRS)
 
 FILM_ATTRS = ("title", "rental_duration", "rental_rate", "length", "rating")
@@ -252,3 +252,33 @@ def sales_by_city_month(fact_payment: DataFrame, dim_staff: DataFrame,
            .groupBy("city_name", "year_actual", "month_actual")
            .agg(F.sum("_amount").cast(MONEY).alias("amount")))
     return _conform(out, SALES_CITY_MONTH_SCHEMA)
+
+
+def overdue_rentals_by_city_month(fact_rental: DataFrame, dim_inventory: DataFrame,
+                                  dim_staff: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Returned rentals and those kept longer than their film's rental duration.
+
+    Per city of the renting staff member's store and month of the rental
+    day, counted over rental-fact rows with a return day in the calendar.  A
+    rental is overdue when the days from rental day to return day exceed the
+    ``rental_duration`` of the item version it resolved to.  Both day keys are
+    labelled from the broadcast calendar (one row per day it covers); the
+    item and staff versions are joined as Spark sizes them.
+    """
+    days = calendar.select("date_dim_pk", "date_actual", "year_actual", "month_actual")
+    rented = F.broadcast(days.select(F.col("date_dim_pk").alias("rental_date_fk"),
+                                     F.col("date_actual").alias("_rent_day"),
+                                     "year_actual", "month_actual"))
+    returned = F.broadcast(days.select(F.col("date_dim_pk").alias("return_date_fk"),
+                                       F.col("date_actual").alias("_return_day")))
+    items = dim_inventory.select(F.col("inventory_pk").alias("inventory_fk"), "rental_duration")
+    cities = dim_staff.select(F.col("staff_pk").alias("staff_fk"), "city_name")
+    late = F.datediff("_return_day", "_rent_day") > F.col("rental_duration")
+    out = (fact_rental.filter(F.col("return_date_fk").isNotNull())
+           .select("inventory_fk", "staff_fk", "rental_date_fk", "return_date_fk")
+           .join(rented, "rental_date_fk").join(returned, "return_date_fk")
+           .join(items, "inventory_fk").join(cities, "staff_fk")
+           .groupBy("city_name", "year_actual", "month_actual")
+           .agg(F.count(F.lit(1)).alias("returned"),
+                F.sum(F.when(late, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("overdue")))
+    return _conform(out, OVERDUE_CITY_MONTH_SCHEMA)

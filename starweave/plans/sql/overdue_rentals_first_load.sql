@@ -1,0 +1,28 @@
+-- Returned and overdue rentals per store city and rental month, first history load.
+WITH inv AS (
+    SELECT i.inventory_id, f.rental_duration,
+           TIMESTAMP '1900-01-01 00:00:00' AS effective_date_from,
+           coalesce(i.deleted, TIMESTAMP '9999-01-01 00:00:00') AS effective_date_to
+    FROM inventory i JOIN film f ON f.film_id = i.film_id),
+stf AS (
+    SELECT s.staff_id, c.city AS city_name,
+           TIMESTAMP '1900-01-01 00:00:00' AS effective_date_from,
+           coalesce(s.deleted, TIMESTAMP '9999-01-01 00:00:00') AS effective_date_to
+    FROM staff s
+    JOIN store st ON st.store_id = s.store_id
+    JOIN address a ON a.address_id = st.address_id
+    JOIN city c ON c.city_id = a.city_id),
+cal AS (SELECT CAST(DATE '2007-01-01' + CAST(i AS INTEGER) AS DATE) AS d FROM range(5843) t(i)),
+fr AS (
+    SELECT r.rental_id, inv.rental_duration, stf.city_name, dr.d AS rent_day, dt.d AS return_day
+    FROM rental r
+    JOIN inv ON r.inventory_id = inv.inventory_id AND r.rental_date BETWEEN inv.effective_date_from AND inv.effective_date_to
+    JOIN stf ON r.staff_id = stf.staff_id AND r.rental_date BETWEEN stf.effective_date_from AND stf.effective_date_to
+    JOIN cal dr ON dr.d = CAST(r.rental_date AS DATE)
+    JOIN cal dt ON dt.d = CAST(r.return_date AS DATE))
+SELECT city_name, CAST(year(rent_day) AS INTEGER) AS year_actual,
+       CAST(month(rent_day) AS INTEGER) AS month_actual,
+       CAST(count(*) AS BIGINT) AS returned,
+       CAST(sum(CASE WHEN date_diff('day', rent_day, return_day) > rental_duration THEN 1 ELSE 0 END) AS BIGINT) AS overdue
+FROM fr
+GROUP BY 1, 2, 3

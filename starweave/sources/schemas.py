@@ -118,6 +118,8 @@ FACT_RENTAL_SCHEMA = _schema(
 )
 SALES_DATE_SCHEMA = _schema(("date_title", TEXT), ("amount", MONEY), ("date_sort", INT))
 SALES_FILM_SCHEMA = _schema(("film_title", TEXT), ("amount", MONEY))
+OVERDUE_CITY_MONTH_SCHEMA = _schema(("city_name", TEXT), ("year_actual", INT), ("month_actual", INT),
+                                    ("returned", T.LongType()), ("overdue", T.LongType()))
 SALES_CITY_MONTH_SCHEMA = _schema(("city_name", TEXT), ("year_actual", INT), ("month_actual", INT),
                                   ("amount", MONEY))
 

@@ -71,6 +71,8 @@ def test_fact_and_mart_plans(loaded, history):
     _assert_clean(rental.sales_by_film(t["core.fact_payment"], t["core.dim_inventory"]))
     _assert_clean(rental.sales_by_city_month(t["core.fact_payment"], t["core.dim_staff"],
                                              t["core.dim_date"]))
+    _assert_clean(rental.overdue_rentals_by_city_month(t["core.fact_rental"], t["core.dim_inventory"],
+                                                       t["core.dim_staff"], t["core.dim_date"]))
 
 
 def test_segment_join_and_replay_plans(spark, loaded):
