@@ -147,23 +147,36 @@ def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
 
 
 def write_packs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                pack_bytes: int = PACK_BYTES) -> DataFrame:
-    """Store the texts as packs in the shared scratch folder, bucketed by pack."""
+                pack_bytes: int = PACK_BYTES, of: Callable[[Pack], Pack] = lambda pack: pack) -> DataFrame:
+    """Store the texts as packs in the shared scratch folder, bucketed by pack.
+
+    ``of`` may put something else than the texts into a pack's data.
+    """
     spark = docs.sparkSession
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for p in packs_of(batches, pack_bytes):
-            yield pa.RecordBatch.from_pydict({
-                "ids": [p.ids.tobytes()], "starts": [p.starts.tobytes()],
-                "ends": [p.ends.tobytes()], "data": [p.data.tobytes()]})
+        for p in map(of, packs_of(batches, pack_bytes)):
+            yield pa.RecordBatch.from_pydict({name: [x.tobytes()] for name, x in p._asdict().items()})
+
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    return stored(rows.mapInArrow(packed, "ids binary, starts binary, ends binary, data binary")
+                  .withColumn("pack_id", F.monotonically_increasing_id()), "pack_id")
 
+
+def stored(rows: DataFrame, bucket_col: str | None = None) -> DataFrame:
+    """``rows``, written to the shared scratch folder and read again; bucketed by a column if asked for.
+
+    Joins and groupings on that column then need no shuffle.
+    """
+    spark = rows.sparkSession
     name = f"packs_{uuid.uuid4().hex}"
+    path = scratch_root(spark, name)
+    if bucket_col is None:
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    (rows.mapInArrow(packed, "ids binary, starts binary, ends binary, data binary")
-     .withColumn("pack_id", F.monotonically_increasing_id())
-     .write.format("parquet").option("compression", "zstd").bucketBy(buckets, "pack_id")
-     .option("path", scratch_root(spark, name)).saveAsTable(name))
+    (rows.write.format("parquet").option("compression", "zstd").bucketBy(buckets, bucket_col)
+     .option("path", path).saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay; the name is needed no more
     return table
@@ -175,20 +188,20 @@ def bucket_count(packs: DataFrame, bucket_bytes: int) -> int:
     return 1 << max(6, (int(total) // bucket_bytes).bit_length())
 
 
-def read_packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Pack, list[bytes]]]:
-    """Pack id, pack and answers (in bucket order) of each row of a stored table."""
+def read_packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Pack, list[list[bytes]]]]:
+    """Pack id, pack, and the answers of each exchange (in bucket order) of every stored pack."""
     for batch in batches:
         names = batch.schema.names
         for i in range(batch.num_rows):
             row = {c: batch.column(k)[i].as_py() for k, c in enumerate(names)}
             ids, starts, ends = (np.frombuffer(row[c], np.int64) for c in ("ids", "starts", "ends"))
-            answers = [a["message"] for a in row.get("answers") or []]
+            answers = [[a["message"] for a in row[c] or []] for c in names if c.startswith("answers")]
             yield row["pack_id"], Pack(ids, starts, ends, np.frombuffer(row["data"], np.uint8)), answers
 
 
-def exchange(packs: DataFrame, ask: Callable[[Pack, list[bytes]], Iterable[tuple[int, bytes]]],
-             answer: Callable[[list[bytes]], Iterable[bytes]], to: DataFrame) -> DataFrame:
-    """``to`` (a stored table of packs) with the answers to what ``packs`` ask.
+def exchange(packs: DataFrame, ask: Callable[[Pack, list[list[bytes]]], Iterable[tuple[int, bytes]]],
+             answer: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
+    """``packs`` with one more column: the answers to what each pack asks the whole corpus.
 
     ``ask`` gives (bucket, message) pairs of one pack; ``answer`` gets all messages of a bucket
     and returns one reply for each.  There is one message for a pack and bucket at most, so a
@@ -208,7 +221,7 @@ def exchange(packs: DataFrame, ask: Callable[[Pack, list[bytes]], Iterable[tuple
         return rows.set_column(2, "message", pa.array(replies, pa.binary()))
 
     schema = "pack_id long, bucket int, message binary"
-    answers = (packs.mapInArrow(asked, schema).groupBy("bucket").applyInArrow(answered, schema)
-               .groupBy("pack_id")
-               .agg(F.sort_array(F.collect_list(F.struct("bucket", "message"))).alias("answers")))
-    return to.join(answers.hint("merge"), "pack_id", "left")
+    name = f"answers{sum(c.startswith('answers') for c in packs.columns)}"
+    replies = stored(packs.mapInArrow(asked, schema).groupBy("bucket").applyInArrow(answered, schema))
+    answers = replies.groupBy("pack_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "message"))).alias(name))
+    return packs.join(answers.hint("merge"), "pack_id", "left")

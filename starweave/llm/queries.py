@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import fair_toxicity, length_buckets, sketch_dedup, zstd_language
+from starweave.llm import (
+    edit_match,
+    fair_toxicity,
+    feistel_pseudonyms,
+    interval_dedup,
+    length_buckets,
+    line_chunks,
+    sketch_dedup,
+    style_divergence,
+    zstd_language,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +52,30 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fair_toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~_held_out(3, 1)))
     return fair_toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document, by its distance from the languages' usual style."""
+    docs = _table(spark, folder, "documents")
+    return style_divergence.measure_quality(docs, style_divergence.learn_references(docs))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = _table(spark, folder, "documents")
+    return feistel_pseudonyms.pseudonymise_documents(docs, spark.conf.get("starweave.pseudonym.key", "example key"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of several lines that an earlier one holds."""
+    return line_chunks.remove_repeated_chunks(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with few or no changes."""
+    return edit_match.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    return interval_dedup.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")

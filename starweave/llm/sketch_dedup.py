@@ -24,7 +24,7 @@ BUCKET_BYTES = 4 << 20
 _ROWS = (0x9E3779B1, 0x85EBCA77)
 
 
-def _first_last(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def first_last(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct codes in order, with the smallest and the largest id of each."""
     order = np.argsort(codes)
     codes, ids = codes[order], ids[order]
@@ -59,7 +59,7 @@ def smallest_ids(messages: list[bytes]) -> list[bytes]:
     """For each message of (code, smallest id, largest id): codes that a smaller id holds too."""
     parts = [np.frombuffer(m, np.int64).reshape(3, -1) for m in messages]
     codes = np.concatenate([p[0] for p in parts]).view(np.uint64)
-    known, first, _ = _first_last(codes, np.concatenate([p[1] for p in parts]))
+    known, first, _ = first_last(codes, np.concatenate([p[1] for p in parts]))
     replies = []
     for p in parts:
         own = p[0].view(np.uint64)
@@ -72,7 +72,7 @@ def smallest_ids(messages: list[bytes]) -> list[bytes]:
 def _unique_windows(pack: P.Pack, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = P.words_of(pack)
     at, codes = P.word_windows(words, window)
-    return _first_last(codes, pack.ids[words.doc[at]])
+    return first_last(codes, pack.ids[words.doc[at]])
 
 
 def remove_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
@@ -88,15 +88,15 @@ def remove_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS, id_col: st
     packs = P.write_packs(docs, id_col, text_col)
     buckets = P.bucket_count(packs, bucket_bytes)
 
-    def sketch(pack: P.Pack, _: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    def sketch(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
         codes, first, last = _unique_windows(pack, window)
         twice = first < last
         for bucket, part in P.by_bucket(codes, buckets):
             yield bucket, codes[part].astype(np.uint32).tobytes() + np.packbits(twice[part]).tobytes()
 
-    def candidates(pack: P.Pack, answers: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    def candidates(pack: P.Pack, answers: list[list[bytes]]) -> Iterator[tuple[int, bytes]]:
         codes, first, last = _unique_windows(pack, window)
-        for (bucket, part), bits in zip(P.by_bucket(codes, buckets), answers, strict=True):
+        for (bucket, part), bits in zip(P.by_bucket(codes, buckets), answers[0], strict=True):
             some = np.unpackbits(np.frombuffer(bits, np.uint8), count=part.stop - part.start) > 0
             if some.any():
                 yield bucket, np.stack([codes[part][some].view(np.int64), first[part][some],
@@ -106,7 +106,7 @@ def remove_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS, id_col: st
         for _, pack, answers in P.read_packs(batches):
             words = P.words_of(pack)
             at, codes = P.word_windows(words, window)
-            late = [np.frombuffer(a, np.int64).reshape(2, -1) for a in answers]
+            late = [np.frombuffer(a, np.int64).reshape(2, -1) for a in answers[-1]]
             known, smallest = np.concatenate(late, axis=1) if late else np.zeros((2, 0), np.int64)
             known = known.view(np.uint64)
             if len(known):
@@ -133,8 +133,7 @@ def remove_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS, id_col: st
             out["kept_text"] = pa.array(texts, pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_pydict(out)
 
-    likely = P.exchange(packs, sketch, add_sketches, packs)
-    located = P.exchange(likely, candidates, smallest_ids, packs)
+    located = P.exchange(P.exchange(packs, sketch, add_sketches), candidates, smallest_ids)
     schema = "id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
     return located.mapInArrow(kept, schema).withColumn(id_col, F.col("id")).select(
         id_col, *[c.split()[0] for c in schema.split(", ")[1:]])

@@ -25,7 +25,16 @@ BLOCK_BYTES = 4 << 10
 MIN_MARGIN = 0.01
 UNDETERMINED = "und"
 
+#: Encoding effort; higher finds more of a language's word parts in the dictionary.
+LEVEL = 6
+
 _LETTER = re.compile(r"[^\W\d_]")
+_BLANKS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
+
+
+def letters_only(text: str) -> bytes:
+    """Lower-case words with one blank between them; ASCII digits and signs count as blanks."""
+    return b" ".join(text.lower().encode().translate(_BLANKS).split())
 
 
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +54,7 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
              .select("l", "h", F.substring("t", 1, share).alias("t")).collect())
     found: dict[str, bytes] = {}
     for lang, _, text in sorted(drawn):
-        found[lang] = (found.get(lang, b"") + text.lower().encode() + b"\n")[:dictionary_bytes]
+        found[lang] = (found.get(lang, b"") + letters_only(text) + b"\n")[:dictionary_bytes]
     return found
 
 
@@ -64,9 +73,11 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
         coders = []
         for name in names:
             known = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=3)
-            coders.append(zstandard.ZstdCompressor(dict_data=known, write_checksum=False,
-                                                   write_content_size=False, write_dict_id=False).compress)
+            effort = zstandard.ZstdCompressionParameters.from_level(
+                LEVEL, source_size=BLOCK_BYTES, dict_size=len(dictionaries[name]),
+                write_checksum=False, write_content_size=False, write_dict_id=False)
+            known.precompute_compress(compression_params=effort)
+            coders.append(zstandard.ZstdCompressor(dict_data=known, compression_params=effort).compress)
         for batch in batches:
             found = [judged(t.as_py(), coders) for t in batch.column(1)]
             lang, score, reliable = zip(*found, strict=True) if found else ((), (), ())
@@ -77,7 +88,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     def judged(text: str | None, coders: list) -> tuple[str, float, bool]:
         if not coders or not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0, False
-        data = text.lower().encode()
+        data = letters_only(text)
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         sizes = [sum(len(code(b)) for b in blocks) for code in coders]
         best = min(sizes)
