@@ -1,8 +1,14 @@
 """Exact similarity join of documents in the metric space of Jaccard distances.
 
 The distance of two documents is one minus the share of word shingles that they have in
-common.  Documents are spread over regions around pivots, and every pair within the threshold
-meets in at least one region.
+common.  Whole texts are nearly all at distance 1 from each other, so regions around pivots
+would hold everything.  Their shingles are therefore split into small classes first: documents
+within the threshold agree on a whole class.  Those that do form a region around the smallest id
+among them, its pivot.
+
+1. Every document is compared with its pivots; those within the threshold are linked.
+2. What a region still holds in several components is joined again.  By the triangle inequality,
+   two documents can only be within the threshold if their distances to the pivot are.
 """
 
 from __future__ import annotations
@@ -15,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm import packs as P
+from starweave.llm.components import connected_components
+from starweave.llm.sketch_dedup import first_last, smallest_ids
 
+SHINGLE_WORDS, SIMILARITY = 5, 0.8
+BUCKET_BYTES = 8 << 20
+#: Bits of the sketch that bounds how many shingles two sets differ in.
+PARITY_BITS = 1024
 #: Sizes of neighbouring bands grow by this factor.
 BAND = 1.25
 
@@ -71,3 +83,135 @@ def projections(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, similarit
     if not found:
         return np.zeros(0, int), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _described(pack: P.Pack, shingle_words: int, similarity: float) -> P.Pack:
+    """For each document: number of shingles, code of the whole set, codes of its projections."""
+    doc, codes = shingle_sets(pack, shingle_words)
+    sizes = np.bincount(doc, minlength=len(pack.ids))
+    whole = np.zeros(len(sizes), np.uint64)
+    some = np.flatnonzero(sizes)
+    if len(some):
+        whole[some] = P.mix(np.add.reduceat(P.mix(codes), (np.cumsum(sizes) - sizes)[some]) + sizes[some].astype(np.uint64))
+    where, found = projections(doc, codes, sizes, similarity)
+    everyone = np.arange(len(sizes))
+    where = np.concatenate([everyone, everyone, where])
+    found = np.concatenate([sizes.astype(np.uint64), whole, found])[np.argsort(where, kind="stable")]
+    ends = np.cumsum(np.bincount(where, minlength=len(sizes)))
+    return P.Pack(pack.ids, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, found)
+
+
+def _regions(docs: DataFrame, shingle_words: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """id, size, code of the set, and the shared projections with the pivot of each."""
+    packs = P.write_packs(docs, id_col, text_col, of=lambda p: _described(p, shingle_words, similarity))
+    buckets = P.bucket_count(packs, BUCKET_BYTES)
+
+    def entries(pack: P.Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        data = pack.data.view(np.uint64)
+        doc = np.repeat(np.arange(len(pack.ids)), pack.ends - pack.starts)
+        real = np.ones(len(data), bool)
+        real[pack.starts] = False
+        real &= (data[pack.starts] > 0)[doc] & (pack.ids[doc] != P.NO_ID)
+        return data[pack.starts].astype(np.int64), data[pack.starts + 1], doc[real], data[real]
+
+    def ask(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
+        *_, doc, found = entries(pack)
+        codes, first, last = first_last(found, pack.ids[doc])
+        for bucket, part in P.by_bucket(codes, buckets):
+            yield bucket, np.stack([codes[part].view(np.int64), first[part], last[part]]).tobytes()
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pack, (answers,) in P.read_packs(batches):
+            sizes, whole, doc, found = entries(pack)
+            known, pivot = np.concatenate([np.zeros((2, 0), np.int64)] + [
+                np.frombuffer(a, np.int64).reshape(2, -1) for a in answers], axis=1)
+            at = np.minimum(np.searchsorted(known.view(np.uint64), found), max(0, len(known) - 1))
+            keep = (known.view(np.uint64)[at] == found) if len(known) else np.zeros(len(found), bool)
+            doc, found, pivot = doc[keep], found[keep], pivot[at[keep]] if len(known) else pivot
+            ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(sizes)))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(pack.ids, mask=pack.ids == P.NO_ID), pa.array(sizes), pa.array(whole.view(np.int64)),
+                pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(pivot)], ["code", "pivot"]))],
+                names=["id", "n", "whole", "regions"])
+
+    return P.stored(P.exchange(packs, ask, smallest_ids).mapInArrow(
+        placed, "id long, n long, whole long, regions array<struct<code: long, pivot: long>>"))
+
+
+def _sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """id, shingle codes and their parity sketch."""
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in P.packs_of(batches):
+            doc, codes = shingle_sets(pack, shingle_words)
+            n = len(pack.ids)
+            cell = doc * PARITY_BITS + (P.mix(codes) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.packbits(np.bincount(cell, minlength=n * PARITY_BITS) & 1).view(np.int64)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=n))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(pack.ids), pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64))),
+                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64), pa.array(odd))],
+                names=["id", "codes", "parity"])
+
+    return P.stored(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+                    .mapInArrow(listed, "id long, codes array<long>, parity array<long>"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``common`` and ``total``, the sizes of intersection and union."""
+    of = lambda x: sets.select(F.col("id").alias(x), F.col("codes").alias(f"{x}_codes"))
+    common = F.size(F.array_intersect("a_codes", "b_codes"))
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .select("a", "b", common.alias("common"), (F.size("a_codes") + F.size("b_codes")).alias("both"))
+            .select("a", "b", "common", (F.col("both") - F.col("common")).alias("total")))
+
+
+def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+
+    Two documents are linked if the shingles that they share are at least ``similarity`` (to
+    three digits) of all that they have.  ``component_id`` is the smallest id that links lead
+    to, the row's own included.  A-Z count as lower case.  A text with fewer words than a
+    shingle has one shingle of all its words; a null or blank text has none and no link.  Rows
+    that share an id share their links.  A row without an id is not linked, and its component is
+    null.
+    """
+    regions = _regions(docs, shingle_words, similarity, id_col, text_col)
+    members = regions.select("id", "n", "whole", F.explode("regions").alias("r")).select(
+        "id", "n", "whole", F.col("r.code").alias("code"), F.col("r.pivot").alias("pivot"))
+    near = members.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    wanted = near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    texts = docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
+    sets = _sets(texts.join(wanted, F.col("i") == F.col("wanted"), "left_semi"), shingle_words, "i", "t")
+    least = round(1000 * similarity)
+    within = F.col("common") * 1000 >= F.col("total") * least
+
+    measured = P.stored(_compared(near, sets).groupBy("a", "b").agg(
+        F.max(F.col("common") / F.col("total")).alias("share"), F.max(within).alias("linked")))
+    links = measured.where("linked").select("a", "b")
+    found = connected_components(links)
+
+    # Regions with several components: one row for each distinct set.
+    inner = (members.join(measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "share"), ["id", "pivot"])
+             .join(found, "id", "left")
+             .groupBy("code", "whole").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("share").alias("share"),
+                                           F.min(F.coalesce("component", "id")).alias("component")))
+    mixed = inner.groupBy("code").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    inner = inner.join(mixed.select("code"), "code")
+    side = lambda x: inner.select("code", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "n", "share", "component")])
+    window = F.abs(F.col("a_share") - F.col("b_share")) <= 1 - similarity + 1e-9
+    size = F.least("a_n", "b_n") * 1000 >= F.greatest("a_n", "b_n") * least
+    pairs = (side("a").join(side("b"), "code").where((F.col("a_component") < F.col("b_component")) & window & size)
+             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+    # Odd counts of shingles by cell: sets differ in at least as many shingles as cells.
+    odd = lambda x: sets.select(F.col("id").alias(x), F.size("codes").alias(f"{x}_n"), F.col("parity").alias(f"{x}_odd"))
+    apart = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    close = (pairs.join(odd("a"), "a").join(odd("b"), "b")
+             .where(apart * (1000 + least) <= (F.col("a_n") + F.col("b_n")) * (1000 - least)).select("a", "b").distinct())
+    more = P.stored(_compared(close, sets).where(within).select("a", "b"))
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
+    return (regions.join(found, "id", "left")
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+                    F.coalesce("component", "id").alias("component_id")))

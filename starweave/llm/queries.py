@@ -12,6 +12,7 @@ from starweave.llm import (
     interval_dedup,
     length_buckets,
     line_chunks,
+    metric_join,
     sketch_dedup,
     style_divergence,
     zstd_language,
@@ -79,3 +80,40 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one holds."""
     return interval_dedup.remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return metric_join.join_similar(_table(spark, folder, "documents"), shingle_words=3, similarity=0.9)
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the toxicity model, trained on all labels, doesn't reject."""
+    model = fair_toxicity.learn_toxicity(docs, _table(spark, folder, "labels"))
+    return _without(docs, fair_toxicity.score_toxicity(docs, model).where("score >= 0.7"))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without passages of several lines that an earlier one holds; emptied ones go."""
+    found = line_chunks.remove_repeated_chunks(docs)
+    return (found.where("n_removed_lines = 0 OR trim(text) <> ''")
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id."""
+    return _without(docs, metric_join.join_similar(docs).where("component_id < doc_id"))
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return _without(docs, edit_match.find_items(docs, _table(spark, folder, "benchmark")))
+
+
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Training batch of each document, by its number of words."""
+    return length_buckets.pack_by_length(docs, length_buckets.word_count("text"))
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
