@@ -23,7 +23,8 @@ from starweave.llm.sketch_dedup import add_sketches, first_last
 
 MIN_BYTES = 50
 GRAM_BYTES = 16
-BUCKET_BYTES = 4 << 20
+#: Text for which one transform answers; the transform takes about a hundred times its pieces' size.
+BUCKET_BYTES = 1 << 20
 #: Ends a piece; no UTF-8 text holds this byte.
 _END = 0xFF
 
@@ -88,7 +89,7 @@ def prefix_breaks(before: np.ndarray, length: int) -> np.ndarray:
     zeros, bits, order = [], [], before
     for shift in range(7, -1, -1):
         bit = (order >> shift & 1).astype(bool)
-        bits.append(np.concatenate([[0], np.cumsum(~bit)]).astype(np.int64))
+        bits.append(np.concatenate([[0], np.cumsum(~bit, dtype=np.int32)]).astype(np.int32))
         zeros.append(int(bits[-1][-1]))
         order = np.concatenate([order[~bit], order[bit]])
     counts = np.bincount(before, minlength=256)

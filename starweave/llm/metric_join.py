@@ -26,6 +26,8 @@ from starweave.llm.sketch_dedup import first_last, smallest_ids
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BUCKET_BYTES = 8 << 20
+#: Rows of a region that are compared with as many others at once.
+BLOCK_ROWS = 2000
 #: Bits of the sketch that bounds how many shingles two sets differ in.
 PARITY_BITS = 1024
 #: Sizes of neighbouring bands grow by this factor.
@@ -54,9 +56,9 @@ def projections(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, similarit
     """Codes of projections, one of which any two sets within the threshold share.
 
     Two sets of at most u shingles within the threshold differ in at most d = 2u(1-s)/(1+s) of
-    them.  Split by hash into d + 1 classes, the sets agree in a class.  A set takes part in
-    each size band in which it may have a partner.  Where a class is empty, sets could agree on
-    nothing but that, so a set with an empty class is split once more, with other hashes.
+    them.  Split by hash into d + 1 + e classes, the sets agree in more than e classes.  A set
+    takes part in each size band in which it may have a partner.  Agreeing on an empty class says
+    nothing, so a set with more than e empty ones is split once more, with other hashes.
     """
     band = np.ceil(np.log(np.maximum(1, sizes)) / np.log(BAND) - 1e-9).astype(int)
     reach = np.ceil(np.log(np.maximum(1, sizes / similarity)) / np.log(BAND) + 1e-9).astype(int)
@@ -65,7 +67,9 @@ def projections(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, similarit
         wanted = (sizes > 0) & (band + step <= reach)
         own = band + step
         limit = np.floor(BAND ** own.astype(float) + 1e-6)
-        classes = np.floor(2 * limit * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64) + 1
+        differ = np.floor(2 * limit * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
+        spare = np.where(differ > 0, differ // 8 + 1, 0)
+        classes = differ + 1 + spare
         first = np.concatenate([[0], np.cumsum(classes)])
         for salt in range(1, 65):
             keep = wanted[doc]
@@ -79,7 +83,7 @@ def projections(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, similarit
             total, d = np.add.reduceat(mixed, cut), d[order][cut]
             kind = ((place[cut] - first[d]) * 1024 + own[d]) * 64 + salt - 1
             found.append((d, P.mix(total + P.mix(kind.astype(np.uint64)))))
-            wanted = wanted & (np.bincount(d, minlength=len(sizes)) < classes)
+            wanted = wanted & (np.bincount(d, minlength=len(sizes)) < classes - spare)
     if not found:
         return np.zeros(0, int), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -166,6 +170,55 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "common", (F.col("both") - F.col("common")).alias("total")))
 
 
+def _close_pairs(inner: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b) of a region that may be within the threshold and are in different components.
+
+    Cells that hold an odd number of shingles in one set only bound the number of shingles that
+    two sets differ in from below.  A region of many rows is compared block by block.
+    """
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _groups(batches):
+            block, i, j, ids, n, component, share = (part.column(c).to_numpy() for c in (
+                "block", "i", "j", "id", "n", "component", "share"))
+            odd = part.column("parity").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            right = np.flatnonzero(block == j)
+            for left in np.array_split(np.flatnonzero(block == i), -(-len(ids) // 64)):
+                if not len(left):
+                    continue
+                apart = np.bitwise_count(odd[left, None] ^ odd[None, right]).sum(-1, dtype=np.int64)
+                x, y = np.nonzero((component[left, None] != component[right])
+                                  & (np.abs(share[left, None] - share[right]) <= 1 - least / 1000 + 1e-9)
+                                  & (apart * (1000 + least) <= (n[left, None] + n[right]) * (1000 - least)))
+                a, b = ids[left[x]], ids[right[y]]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    rows = (inner.select("code", "id", "n", "component", "share", "parity", block.alias("block"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+            .select("code", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "block", "id", "n", "component", "share", "parity"))
+    return (rows.repartition("code", "i", "j").sortWithinPartitions("code", "i", "j")
+            .mapInArrow(compared, "a long, b long"))
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows with equal (code, i, j) of a sorted partition."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("code", "i", "j")])
+        if rest and batch.num_rows and any(rest[-1].column(c)[-1] != batch.column(c)[0] for c in ("code", "i", "j")):
+            yield pa.Table.from_batches(rest)
+            rest = []
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start:
+                yield pa.Table.from_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+    if rest and sum(r.num_rows for r in rest):
+        yield pa.Table.from_batches(rest)
+
+
 def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
@@ -197,18 +250,10 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
              .join(found, "id", "left")
              .groupBy("code", "whole").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("share").alias("share"),
                                            F.min(F.coalesce("component", "id")).alias("component")))
-    mixed = inner.groupBy("code").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    inner = inner.join(mixed.select("code"), "code")
-    side = lambda x: inner.select("code", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "n", "share", "component")])
-    window = F.abs(F.col("a_share") - F.col("b_share")) <= 1 - similarity + 1e-9
-    size = F.least("a_n", "b_n") * 1000 >= F.greatest("a_n", "b_n") * least
-    pairs = (side("a").join(side("b"), "code").where((F.col("a_component") < F.col("b_component")) & window & size)
-             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
-    # Odd counts of shingles by cell: sets differ in at least as many shingles as cells.
-    odd = lambda x: sets.select(F.col("id").alias(x), F.size("codes").alias(f"{x}_n"), F.col("parity").alias(f"{x}_odd"))
-    apart = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    close = (pairs.join(odd("a"), "a").join(odd("b"), "b")
-             .where(apart * (1000 + least) <= (F.col("a_n") + F.col("b_n")) * (1000 - least)).select("a", "b").distinct())
+    mixed = inner.groupBy("code").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                      F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("x < y")
+    close = _close_pairs(inner.join(mixed.select("code", "blocks"), "code")
+                         .join(sets.select("id", "parity").distinct(), "id"), least).distinct()
     more = P.stored(_compared(close, sets).where(within).select("a", "b"))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
