@@ -58,7 +58,8 @@ def pieces(pack: P.Pack, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     first, last = cut[:-1], cut[1:]
     real = anchor[first] >= 0 if len(first) else np.zeros(0, bool)
     first, last = first[real], last[real]
-    return first, last + length - 1, gram[anchor[first]], np.searchsorted(pack.starts, first, "right") - 1
+    # The smallest codes were chosen; mixed again, they spread over all buckets.
+    return first, last + length - 1, P.mix(gram[anchor[first]]), np.searchsorted(pack.starts, first, "right") - 1
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
