@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: About so many labelled texts are drawn for training; the driver holds their words.
+from starweave.llm.packs import stored
+
+#: About so many labelled texts are drawn for training; the driver holds their telling words.
 SAMPLE_TEXTS = 12_000
 #: A feature is kept if it stands in so many toxic or clean texts more than chance explains.
 MIN_TEXTS, MIN_Z = 4, 4.0
@@ -64,23 +66,34 @@ def swapped(text: str, terms: tuple[tuple[str, ...], ...]) -> str | None:
     return changed if found else None
 
 
-def fit(rows: list[tuple[set[str], set[str] | None, int]], l2: float = 1e-4,
+def telling_features(texts: DataFrame, max_features: int = MAX_FEATURES) -> list[str]:
+    """Features that stand in more toxic texts (rows of t, y) than chance explains, most telling first."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: tuple[Counter, Counter] = (Counter(), Counter())
+            for text, y in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                seen[y].update(features(text.as_py()))
+            names = list(seen[0] | seen[1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in seen)],
+                names=["f", "clean", "toxic"])
+
+    total = dict(texts.groupBy("y").count().collect())
+    n_clean, n_toxic = max(1, total.get(0, 0)), max(1, total.get(1, 0))
+    share = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)
+    spread = F.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic))
+    z = F.when(spread > 0, (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / spread)
+    sums = (texts.select("t", "y").mapInArrow(counted, "f string, clean long, toxic long")
+            .groupBy("f").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    return [r.f for r in sums.where(F.col("toxic") >= MIN_TEXTS).select("f", z.alias("z")).where(F.col("z") >= MIN_Z)
+            .orderBy(F.desc("z"), "f").limit(max_features).collect()]
+
+
+def fit(rows: list[tuple[set[str], set[str] | None, int]], kept: list[str], l2: float = 1e-4,
         counterfactual_weight: float = COUNTERFACTUAL_WEIGHT, steps: int = 400) -> ToxicityModel:
-    """Fit on (features, features after the swap or None, label) of each text."""
+    """Fit weights of the features ``kept`` on (features, features after the swap or None, label) of each text."""
     labels = np.array([y for *_, y in rows], float)
     total = (max(1, int((labels == 0).sum())), max(1, int(labels.sum())))
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for own, _, y in rows:
-        seen[y].update(own)
-
-    def z(f: str) -> float:
-        clean, toxic = seen[0][f], seen[1][f]
-        share = (clean + toxic) / (total[0] + total[1])
-        spread = (share * (1 - share) * (1 / total[0] + 1 / total[1])) ** 0.5
-        return (toxic / total[1] - clean / total[0]) / spread if spread else 0.0
-
-    ranked = sorted(((z(f), f) for f, n in seen[1].items() if n >= MIN_TEXTS), reverse=True)
-    kept = [f for value, f in ranked[:MAX_FEATURES] if value >= MIN_Z]
     number = {f: i for i, f in enumerate(kept)}
 
     def sparse(sets: list[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,18 +137,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     drawn = known.where(F.pmod(F.xxhash64("i"), F.lit(1 << 30)) < F.lit((sample_texts << 30) // n))
     rows = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t")).where("t IS NOT NULL").join(drawn, "i")
 
+    texts = stored(rows.select("t", "y"))
+    kept = telling_features(texts)
+
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = set(kept)
+        listed = lambda text: " ".join(sorted(features(text) & wanted))
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            others = [swapped(t, terms) for t in texts]
+            own = batch.column(0).to_pylist()
+            other = [swapped(t, terms) for t in own]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([" ".join(sorted(features(t))) for t in texts], pa.string()),
-                 pa.array([o and " ".join(sorted(features(o))) for o in others], pa.string()), batch.column(1)],
+                [pa.array([listed(t) for t in own], pa.string()),
+                 pa.array([None if t is None else listed(t) for t in other], pa.string()), batch.column(1)],
                 names=["own", "other", "y"])
 
-    found = rows.select("t", "y").mapInArrow(described, "own string, other string, y int").collect()
-    sets = sorted((r.own, r.other or "", r.y) for r in found)
-    return fit([(set(a.split()), set(b.split()) if b else None, y) for a, b, y in sets], **options)
+    found = [tuple(r) for r in texts.mapInArrow(described, "own string, other string, y int").collect()]
+    found.sort(key=lambda r: (r[0], r[1] or "", r[1] is None, r[2]))
+    return fit([(set(a.split()), None if b is None else set(b.split()), y) for a, b, y in found], kept, **options)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
