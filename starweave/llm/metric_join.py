@@ -158,7 +158,7 @@ def _sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> Da
                 names=["id", "codes", "parity"])
 
     return P.stored(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-                    .mapInArrow(listed, "id long, codes array<long>, parity array<long>"))
+                    .mapInArrow(listed, "id long, codes array<long>, parity array<long>"), "id")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
