@@ -231,7 +231,10 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     null.
     """
     regions = _regions(docs, shingle_words, similarity, id_col, text_col)
-    members = regions.select("id", "n", "whole", F.explode("regions").alias("r")).select(
+    # The code of a whole set is a region too: its pivot stands for all of its copies.
+    copied = regions.withColumn("copied", F.filter("regions", lambda r: (r.code == F.col("whole")) & (r.pivot != F.col("id"))))
+    copies = copied.where("size(copied) > 0").select(F.col("id").alias("a"), F.col("copied")[0].pivot.alias("b"))
+    members = copied.where("size(copied) = 0").select("id", "n", "whole", F.explode("regions").alias("r")).select(
         "id", "n", "whole", F.col("r.code").alias("code"), F.col("r.pivot").alias("pivot"))
     near = members.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     wanted = near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
@@ -242,7 +245,7 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
 
     measured = P.stored(_compared(near, sets).groupBy("a", "b").agg(
         F.max(F.col("common") / F.col("total")).alias("share"), F.max(within).alias("linked")))
-    links = measured.where("linked").select("a", "b")
+    links = measured.where("linked").select("a", "b").unionByName(copies.distinct())
     found = connected_components(links)
 
     # Regions with several components: one row for each distinct set.
