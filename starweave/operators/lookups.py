@@ -30,25 +30,16 @@ def within(ts: Column, start: Column, end: Column, bounds: str = "closed") -> Co
 
 
 def join_point_in_time(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                       ts: str, bounds: str = "closed", how: str = "inner",
-                       max_versions: int = 64) -> DataFrame:
+                       ts: str, bounds: str = "closed", how: str = "inner") -> DataFrame:
     """Join each fact row to the dimension versions valid at its ``ts``.
 
     ``is_active`` is ignored: a row at a version boundary matches both
     versions when ``bounds`` is closed, and only the newer one when it is half
-    open.  Both strategies below are exact; which one runs depends on the
-    largest number of versions any key has (one aggregation over the
-    dimension):
-
-    * up to ``max_versions``: an equi-join on the business key with a range
-      residual, so each fact is compared with at most that many versions;
-    * above it: :func:`join_version_segments`, which never compares a fact
-      with more than the versions actually valid at its time.
+    open.  The plan is the same for every dimension: an equi-join on the
+    business key with the interval as a further condition.  For keys with
+    thousands of versions call :func:`join_version_segments`, which gives the
+    same rows.
     """
-    heaviest = (dim.groupBy(dim_key).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.max("_n").alias("m")).collect()[0]["m"] or 0)
-    if heaviest > max_versions:
-        return join_version_segments(fact, dim, fact_key, dim_key, ts, bounds, how)
     cond = (fact[fact_key] == dim[dim_key]) & within(
         fact[ts], dim["effective_date_from"], dim["effective_date_to"], bounds)
     return fact.join(dim, cond, how)

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starweave.operators.lookups import join_point_in_time
+from starweave.operators.lookups import join_point_in_time, join_version_segments
 from starweave.operators.scd import scd1_apply, scd2_apply
 
 T0 = dt.datetime(2021, 1, 1)
@@ -71,7 +71,6 @@ def test_half_open_matches_each_fact_once_per_key(spark, batches, hours):
                         attrs=["a"], order=["step"])
     facts = spark.createDataFrame([(i, 1 + i % 4, T0 + dt.timedelta(hours=h))
                                    for i, h in enumerate(hours)], "fid long, fk long, ts timestamp_ntz")
-    for max_versions in (0, 64):
-        joined = join_point_in_time(facts, dim, "fk", "k", "ts", "half_open",
-                                    max_versions=max_versions)
+    for join in (join_point_in_time, join_version_segments):
+        joined = join(facts, dim, "fk", "k", "ts", "half_open")
         assert joined.groupBy("fid").count().filter(F.col("count") > 1).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.checks import scd2_integrity
-from starweave.operators.lookups import join_point_in_time
+from starweave.operators.lookups import join_point_in_time, join_version_segments
 from starweave.operators.scd import LOOKUP, scd2_apply
 from starweave.operators.sequence import (POS, latest_at_or_before, number_in_order,
                                           with_next)
@@ -207,13 +207,13 @@ def test_version_segments_match_interval_test(spark, bounds):
     dim = spark.createDataFrame(versions, schema)
     fa = spark.createDataFrame(facts, "fact_id long, k long, ts timestamp_ntz")
     want = _brute_versions(facts, versions, bounds)
-    for max_versions in (0, 10_000):
-        got = join_point_in_time(fa, dim, "k", "dim_key", "ts", bounds, max_versions=max_versions)
+    for join in (join_point_in_time, join_version_segments):
+        got = join(fa, dim, "k", "dim_key", "ts", bounds)
         assert got.columns == ["fact_id", "k", "ts", "version_pk", "dim_key",
                                "effective_date_from", "effective_date_to"]
         rows = sorted(((r["fact_id"], r["k"], r["ts"], r["version_pk"]) for r in got.collect()),
                       key=repr)
-        assert rows == want, max_versions
+        assert rows == want, join.__name__
 
 
 def test_calendar_coverage_reports_missing_and_repeated_days(spark):
