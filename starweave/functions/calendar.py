@@ -114,9 +114,3 @@ def extend_calendar(existing: DataFrame | None, spark: SparkSession, start: dt.d
         raise OverlappingCalendarError(
             f"days from {start} for {n} days overlap the existing calendar")
     return existing.unionByName(new)
-
-
-def date_key(ts: Column) -> Column:
-    """yyyymmdd integer key of the day of a timestamp, as the calendar keys it."""
-    d = ts.cast("date")
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

@@ -100,16 +100,6 @@ def join_date_key(fact: DataFrame, calendar: DataFrame, ts: str, alias: str,
     return joined.drop(f"{alias}_day")
 
 
-def new_keys(batch: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key has no dimension row at all (active or not)."""
-    return batch.join(dim.select(key), key, "left_anti")
-
-
-def known_keys(batch: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key already has a dimension row."""
-    return batch.join(dim.select(key), key, "left_semi")
-
-
 def present_keys(dim: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Distinct keys of ``batch`` that the dimension already holds.
 

@@ -412,27 +412,11 @@ def payment_fact_coverage(spark: SparkSession, root: str) -> DataFrame:
         "payment_id", F.col("source_rows").cast("long"), rows.alias("fact_rows"), status.alias("status"))
 
 
-def mart_totals(fact_payment: DataFrame, sales_date: DataFrame, sales_film: DataFrame) -> DataFrame:
-    """Each mart's total next to the payment fact's total."""
-    marts = (sales_date.select(F.lit("sales_date").alias("mart_name"), "amount")
-             .unionByName(sales_film.select(F.lit("sales_film").alias("mart_name"), "amount"))
-             .groupBy("mart_name").agg(F.sum("amount").alias("mart_amount")))
-    fact_total = fact_payment.agg(F.sum("amount").alias("t")).collect()[0]["t"]
-    return marts.select("mart_name", F.col("mart_amount").cast("decimal(18,2)"),
-                        F.lit(fact_total).cast("decimal(18,2)").alias("fact_amount"))
-
-
-def assert_mart_totals(totals: DataFrame) -> None:
-    """Fail when a mart does not add up to the payment fact."""
-    checks.assert_empty(totals.filter(~F.col("mart_amount").eqNullSafe(F.col("fact_amount"))),
-                        "a sales mart does not add up to the payment fact")
-
-
 def mart_totals_check(spark: SparkSession, root: str) -> DataFrame:
     """Totals of both marts of a first history load against the payment fact."""
     _, result = _first_history_load(spark, root, "mart-totals")
     t = result.tables
-    return mart_totals(t["core.fact_payment"], t["report.sales_date"], t["report.sales_film"])
+    return load.mart_totals(t["core.fact_payment"], t["report.sales_date"], t["report.sales_film"])
 
 
 def missed_late_edits(spark: SparkSession, root: str) -> DataFrame:
@@ -614,6 +598,9 @@ def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime]
         "core.fact_rental": lambda: txn.write("core.fact_rental", rental.fact_rental(
             rentals, payment, dim_inv, dim_staff, calendar)),
     }, _no_hook)
+    tables = {name: txn.read(name) for name in (*load.PUBLISHED_TABLES, "core.dim_date")}
+    load.verify_inputs(tables, "history")
+    load.verify_facts(tables)
     txn.commit()
     return out["payment"]
 
@@ -639,11 +626,11 @@ def stream_inventory_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned inventory dimension maintained from the inventory change log as a stream."""
     src = SourceTables(spark, root)
     wh = _warehouse(spark, "stream-inventory")
-    stream = changelog.read_changes(spark, src.stream_path("inventory_edits"),
-                                    SOURCE_SCHEMAS["inventory_edits"])
+    stream = changelog.read_stream(spark, src.stream_path("inventory_edits"),
+                                   SOURCE_SCHEMAS["inventory_edits"])
     changelog.follow_dimension(stream, wh, "core.dim_inventory",
                                changelog.inventory_merge(src.read("film")),
-                               f"{wh.root}/_streams/inventory", "inventory_edits")
+                               f"{wh.root}/_streams/inventory")
     wh.refresh()
     return wh.read("core.dim_inventory")
 
@@ -652,11 +639,11 @@ def stream_staff_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned staff dimension maintained from the staff change log as a stream."""
     src = SourceTables(spark, root)
     wh = _warehouse(spark, "stream-staff")
-    stream = changelog.read_changes(spark, src.stream_path("staff_edits"), SOURCE_SCHEMAS["staff_edits"])
+    stream = changelog.read_stream(spark, src.stream_path("staff_edits"), SOURCE_SCHEMAS["staff_edits"])
     changelog.follow_dimension(stream, wh, "core.dim_staff",
                                changelog.staff_merge(src.read("store"), src.read("address"),
                                                      src.read("city")),
-                               f"{wh.root}/_streams/staff", "staff_edits", key="staff_id")
+                               f"{wh.root}/_streams/staff", key="staff_id")
     wh.refresh()
     return wh.read("core.dim_staff")
 
@@ -666,7 +653,7 @@ def stream_payment_fact(spark: SparkSession, root: str) -> DataFrame:
     src = SourceTables(spark, root)
     wh = _warehouse(spark, "stream-payment", calendar=True)
     dims = _history_dims(src, wh)
-    stream = changelog.payment_stream(spark, src.stream_path("payment"), SOURCE_SCHEMAS["payment"])
+    stream = changelog.read_stream(spark, src.stream_path("payment"), SOURCE_SCHEMAS["payment"])
     changelog.follow_payments(stream, wh, src.read("rental"), dims["core.dim_inventory"],
                               dims["core.dim_staff"], wh.read("core.dim_date"),
                               f"{wh.root}/_streams/payment", "payment")

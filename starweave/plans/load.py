@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.calendar import CALENDAR_DAYS, CALENDAR_START, extend_calendar
 from ..operators import checks
@@ -93,17 +94,15 @@ def load_calendar(wh: Warehouse, start: dt.date = CALENDAR_START, days: int = CA
 
 def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
               variant: str = "history", bounds: str = "closed",
-              seed_log: DataFrame | None = None, verify: str = "standard",
+              seed_log: DataFrame | None = None,
               on_step: Callable[[str], None] | None = None) -> LoadResult:
-    """Run one load of ``variant`` at ``run_ts`` and publish it atomically.
+    """Run one load of ``variant`` at ``run_ts``, check it and publish it atomically.
 
     ``seed_log`` is the watermark log to start from when the warehouse has
     none yet (an external log of earlier loads); by default a warehouse
-    without a log performs a first load.  ``verify`` is ``standard`` (required
-    columns of staged and dimension tables, dimension and calendar keys) or
-    ``all`` (also fact keys and the seven fact references, which hold by
-    construction).  ``on_step`` is called with each step's name before it
-    runs; raising from it stops the load with nothing published.
+    without a log performs a first load.  ``on_step`` is called with each
+    step's name before it runs; raising from it stops the load with nothing
+    published, as a failing check does.
     """
     if variant not in ("history", "current"):
         raise ValueError(f"unknown variant {variant!r}")
@@ -176,26 +175,23 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
         "payment": payment_chain,
         "core.fact_rental": lambda: txn.write("core.fact_rental", rental.fact_rental(
             staged["rental"], staged["payment"], dim_inv, dim_staff, calendar, history, bounds)),
-        "verify": lambda: verify_load(inputs, variant, "standard"),
+        "verify": lambda: verify_inputs(inputs, variant),
     }, lambda name: None if name in ("payment", "verify") else step(name))
 
     tables = {name: txn.read(name) for name in PUBLISHED_TABLES}
     tables["core.dim_date"] = calendar
-    if verify == "all":
-        step("verify")
-        verify_facts(tables)
+    step("verify")
+    verify_facts(tables)
 
     step("publish")
     txn.commit()
     return LoadResult(txn.id, run_ts, tables)
 
 
-def verify_load(tables: dict[str, DataFrame], variant: str, level: str = "standard") -> None:
-    """Fail (before publishing) on NULL required columns, repeated keys or dangling references.
+def verify_inputs(tables: dict[str, DataFrame], variant: str) -> None:
+    """Fail on NULL required columns of staged tables and dimensions, or repeated dimension keys.
 
-    ``standard`` checks the staged tables, the dimensions and the calendar;
-    ``all`` also checks fact keys and references.  The checks are independent
-    queries and run as concurrent jobs.
+    The checks are independent queries and run as concurrent jobs.
     """
     schemas = warehouse_schemas(variant)
     required = []
@@ -214,13 +210,24 @@ def verify_load(tables: dict[str, DataFrame], variant: str, level: str = "standa
         found.append((checks.check_unique(tables["core.dim_inventory"], "inventory_id"),
                       "core.dim_inventory.inventory_id is not unique"))
     _assert_all(found)
-    if level == "all":
-        verify_facts(tables)
+
+
+def mart_totals(fact_payment: DataFrame, sales_date: DataFrame, sales_film: DataFrame) -> DataFrame:
+    """Each mart's total next to the payment fact's total."""
+    marts = (sales_date.select(F.lit("sales_date").alias("mart_name"), "amount")
+             .unionByName(sales_film.select(F.lit("sales_film").alias("mart_name"), "amount"))
+             .groupBy("mart_name").agg(F.sum("amount").alias("mart_amount")))
+    fact_total = fact_payment.agg(F.sum("amount").alias("t")).collect()[0]["t"]
+    return marts.select("mart_name", F.col("mart_amount").cast("decimal(18,2)"),
+                        F.lit(fact_total).cast("decimal(18,2)").alias("fact_amount"))
 
 
 def verify_facts(tables: dict[str, DataFrame]) -> None:
-    """Fail on repeated fact keys or fact references without a dimension row."""
-    found = [(checks.check_unique(tables[n], PRIMARY_KEYS[n]), f"{n}.{PRIMARY_KEYS[n]} is not unique")
+    """Fail on repeated fact keys, fact references without a dimension row, or wrong mart totals."""
+    totals = mart_totals(tables["core.fact_payment"], tables["report.sales_date"], tables["report.sales_film"])
+    found = [(totals.filter(~F.col("mart_amount").eqNullSafe(F.col("fact_amount"))),
+              "a sales mart does not add up to the payment fact")]
+    found += [(checks.check_unique(tables[n], PRIMARY_KEYS[n]), f"{n}.{PRIMARY_KEYS[n]} is not unique")
              for n in ("core.fact_payment", "core.fact_rental")]
     for fact, column, dim, key in FACT_REFERENCES:
         found.append((checks.check_foreign_key(tables[fact], column, tables[dim], key),

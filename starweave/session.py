@@ -21,11 +21,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "starweave",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the warehouse settings applied."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the warehouse settings applied.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -42,9 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names for this session.
 
     Read from the session (``spark.checkpoint.dir`` or the directory set on the
-    SparkContext).  When neither is set, a folder under the SQL warehouse
-    directory is registered, so checkpoints never land in a machine-local
-    temporary folder.
+    SparkContext).  When neither is set, a local session registers a folder under
+    the SQL warehouse directory; on a cluster, whose executors may not share that
+    folder, it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{base}/_starweave_checkpoints"
     sc.setCheckpointDir(configured)

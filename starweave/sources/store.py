@@ -190,8 +190,8 @@ class Transaction:
         self.entries: dict[str, _Entry] = {}
         self._written: dict[str, DataFrame] = {}
 
-    def _folder(self, name: str, suffix: str = "") -> str:
-        return f"{self.warehouse.root}/tables/{name}/{self.id}{suffix}"
+    def _folder(self, name: str) -> str:
+        return f"{self.warehouse.root}/tables/{name}/{self.id}"
 
     def write(self, name: str, df: DataFrame, schema: T.StructType | None = None,
               high_key: int | None = None) -> DataFrame:
@@ -207,25 +207,18 @@ class Transaction:
         self._written[name] = out
         return out
 
-    def append(self, name: str, df: DataFrame, part: str, schema: T.StructType | None = None,
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None,
                tag: str | None = None, high_key: int | None = None) -> DataFrame:
-        """Add one more folder to ``name`` (rerunning the same ``part`` rewrites it).
-
-        Returns the added rows read back from storage.
-        """
+        """Add one more folder to ``name``; return the added rows read back from storage."""
         schema = schema or self.warehouse._schemas.get(name)
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
             self.warehouse.register_schema(name, schema)
-        folder = f"{self.warehouse.root}/tables/{name}/part-{part}"
-        df.write.mode("overwrite").parquet(folder)
+        folder = self._folder(name)
+        df.write.parquet(folder)
         self.entries[name] = _Entry(name, "append", [folder], high_key, tag)
         return _read_folders(self.spark, [folder], schema or df.schema)
 
-    def mark(self, name: str, tag: str) -> None:
-        """Record a tag (such as a processed stream batch) on a written table."""
-        self.entries[name].tag = tag
-
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """This load's version of ``name`` if written, else the published one."""
         if name in self._written:

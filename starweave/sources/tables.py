@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import SOURCE_SCHEMAS
+from .store import path_exists
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,12 @@ class SourceTables:
     root: str
 
     def path(self, name: str) -> str:
-        root = self.root.rstrip("/")
-        single = f"{root}/{name}.parquet"
-        if "://" not in root and os.path.exists(single):
-            return single
-        if "://" in root or not os.path.isdir(f"{root}/{name}"):
-            return single
-        return f"{root}/{name}"
+        """``<name>.parquet``, or the folder ``<name>`` where only that exists."""
+        folder = f"{self.root.rstrip('/')}/{name}"
+        single = f"{folder}.parquet"
+        if not path_exists(self.spark, single) and path_exists(self.spark, folder):
+            return folder
+        return single
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
@@ -42,13 +41,3 @@ class SourceTables:
         if path.endswith(".parquet"):
             return re.sub(r"\.parquet$", "[.]parquet", path)
         return path
-
-
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one source table from an explicit path with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-
-
-def source_scan(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Select named columns of a source table (pruned at the scan)."""
-    return df.select(*columns)

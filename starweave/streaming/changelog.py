@@ -1,21 +1,22 @@
 """Structured Streaming jobs that keep the warehouse current as changes arrive.
 
-Dimensions follow a change log: each micro-batch drops edits already seen
-(streaming de-duplication on ``edit_id``, kept in the checkpointed state
-store), orders the rest by ``committed_at`` then ``edit_id`` and folds them,
-edit by edit, into the type-2 dimension in one pass per key; keys that
-receive an edit older than one already applied are rebuilt in order.  The payment
-fact follows the payment feed: each micro-batch resolves its payments against
-fixed dimensions and appends the rows.
-
-Every micro-batch commits through the warehouse with its batch id as a tag.
-A batch replayed after a restart finds its tag and only drains its input, so
-together with the stream checkpoint no change is lost or applied twice.
+Dimensions follow a change log: each micro-batch drops the edits that the
+warehouse has already applied, orders the rest by ``committed_at`` then
+``edit_id`` and folds them, edit by edit, into the type-2 dimension in one pass
+per key; keys that receive an edit older than one already applied are rebuilt in
+order.  Edits are known by their ``edit_id``, so a repeated batch or a new
+checkpoint neither loses an edit nor applies one twice.
+
+The payment fact follows the payment feed: each micro-batch resolves its
+payments against fixed dimensions and appends the rows.  Payments have no unique
+id, so a batch is known by its number and by the checkpoint that counts it; a
+new checkpoint on a filled fact is an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,38 +29,51 @@ from ..plans import rental
 EDIT_ORDER = ["committed_at", "edit_id"]
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True, name: str | None = None) -> None:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    query = writer.start()
-    query.awaitTermination()
+class UnknownCheckpoint(RuntimeError):
+    """A stream without unique row ids starts from a new checkpoint on a filled table."""
 
 
-def _drain(batch: DataFrame) -> None:
-    """Run an already-applied batch to the end without writing it.
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int, str], None], checkpoint: str,
+         available_now: bool = True) -> None:
+    """Call ``handler(batch, batch_id, query_id)`` for each micro-batch.
 
-    A replayed batch must still pass through its stateful operators (the
-    ``edit_id`` de-duplication) so their state for the batch is committed.
+    The query id is kept in the checkpoint: a restart keeps it, a new checkpoint changes it.
     """
-    batch.write.format("noop").mode("overwrite").save()
+    query_id: Future[str] = Future()
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: handler(batch, batch_id, query_id.result())))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    query = writer.start()
+    query_id.set_result(query.id)
+    query.awaitTermination()
 
 
-def read_changes(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A change log folder (or glob) as a stream, each ``edit_id`` delivered once."""
+def read_stream(spark: SparkSession, path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder (or glob) of Parquet files as a stream, in file order, nothing dropped."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).dropDuplicates(["edit_id"])
+    return reader.parquet(path)
+
+
+def _not_applied(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Each edit of ``batch`` once, without those in ``applied``.
+
+    Only the batch's range of ids is read from the applied edits.
+    """
+    edits = batch.dropDuplicates(["edit_id"])
+    if applied is None:
+        return edits
+    first, last = batch.agg(F.min("edit_id"), F.max("edit_id")).collect()[0]
+    known = applied.filter(F.col("edit_id").between(F.lit(first), F.lit(last))).select("edit_id")
+    return edits.join(known, "edit_id", "left_anti").select(batch.columns)
 
 
 def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
                      merge: Callable[[DataFrame | None, DataFrame, int], tuple[DataFrame, int]],
-                     checkpoint: str, stream_name: str, key: str = "inventory_id",
+                     checkpoint: str, key: str = "inventory_id",
                      available_now: bool = True) -> None:
     """Fold each micro-batch of edits into ``table`` and publish it.
 
@@ -75,18 +89,13 @@ def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
     """
     edits_table, mark_table = f"{table}_edits", f"{table}_last_edit"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream_name}:{batch_id}"
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         wh.refresh()
-        if tag in wh.tags(edits_table):
-            _drain(batch)
-            return
         txn = wh.begin()
-        edits = txn.append(edits_table, batch, part=f"{stream_name}-{batch_id}", tag=tag)
+        edits = txn.append(edits_table, _not_applied(batch, wh.read_or_none(edits_table)))
         order = F.struct(*EDIT_ORDER)
         first, last = edits.agg(F.min(order), F.max(order)).collect()[0]
         if first is None:
-            txn.commit()
             return
         prior, start = wh.read_or_none(table), wh.high_key(table)
         mark = wh.read_or_none(mark_table)
@@ -137,30 +146,29 @@ def follow_payments(stream: DataFrame, wh: Warehouse, rental_df: DataFrame,
     """Append the payment-fact rows of each arriving payment batch.
 
     Late and repeated payments are kept, as in the batch fact.  Keys are
-    dense and continue from the highest key issued.
+    dense and continue from the highest key issued.  Fails with
+    :class:`UnknownCheckpoint` when the fact holds rows and none came through
+    ``checkpoint``: which payments it has could then not be told.
     """
     table = "core.fact_payment"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream_name}:{batch_id}"
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        own = f"{stream_name}:{query_id}:"
+        tag = f"{own}{batch_id}"
         wh.refresh()
-        if tag in wh.tags(table):
-            _drain(batch)
+        tags = wh.tags(table)
+        if tag in tags:
             return
+        if (not any(t.startswith(own) for t in tags) and wh.has(table)
+                and not wh.read(table).isEmpty()):
+            raise UnknownCheckpoint(
+                f"{table} is filled, but not through the checkpoint {checkpoint}; "
+                "restore the earlier checkpoint, or clear the facts and load the feed again")
         facts = rental.fact_payment(batch, rental_df, dim_inventory, dim_staff, calendar,
                                     history=True, bounds=bounds).drop("payment_pk")
         keyed, high = assign_surrogate_keys(facts, "payment_pk", wh.high_key(table))
         txn = wh.begin()
-        txn.append(table, keyed, part=f"{stream_name}-{batch_id}", tag=tag, high_key=high)
+        txn.append(table, keyed, tag=tag, high_key=high)
         txn.commit()
 
     _run(stream, handle, checkpoint, available_now)
-
-
-def payment_stream(spark: SparkSession, path: str, schema: T.StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The payment feed as a stream, in file order, nothing dropped."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

@@ -94,7 +94,7 @@ def snapshots(spark):
 def _load(spark, snapshots, variant, bounds, runs):
     wh = open_warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), variant)
     load_calendar(wh)
-    results = [full_load(snapshots[i], wh, RUNS[i], variant=variant, bounds=bounds, verify="all")
+    results = [full_load(snapshots[i], wh, RUNS[i], variant=variant, bounds=bounds)
                for i in range(runs)]
     return results[-1].tables
 
