@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starweave.operators.checks import (CheckFailed, DomainRule, assert_empty, check_domain,
                                         check_foreign_key, check_not_null, check_unique)
-from starweave.plans import load
+from starweave.plans import load, rental
 from starweave.session import scratch_root
 from starweave.sources.tables import SourceTables
 
@@ -81,3 +82,32 @@ def test_load_with_a_failing_check_publishes_nothing(spark, odd):
         load.full_load(SourceTables(spark, folder), wh, dt.datetime(2023, 2, 1))
     wh.refresh()
     assert set(wh.tables()) == before
+
+
+@pytest.mark.parametrize("step, column, damage, message", [
+    ("fact_payment", "payment_pk", "1", "payment_pk is not unique"),
+    ("fact_rental", "staff_fk", "-1", "staff_fk references a missing"),
+    ("sales_by_film", "amount", "amount + 1", "does not add up"),
+])
+def test_a_damaged_fact_or_mart_stops_a_load(spark, sf0001, monkeypatch, step, column, damage, message):
+    build = getattr(rental, step)
+    monkeypatch.setattr(rental, step, lambda *args: build(*args).withColumn(column, F.expr(damage)))
+    wh = load.open_warehouse(spark, scratch_root(spark, "damaged"), "history")
+    load.load_calendar(wh)
+    with pytest.raises(CheckFailed, match=message):
+        load.full_load(SourceTables(spark, sf0001), wh, dt.datetime(2023, 2, 1))
+    wh.refresh()
+    assert wh.tables() == ["core.dim_date"]
+
+
+def test_a_cluster_session_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_root(session, "work")
+
+
+def test_a_table_may_be_a_folder_behind_any_path(spark):
+    folder = scratch_root(spark, "tables")
+    spark.range(3).selectExpr("id AS city_id", "'x' AS city").write.parquet(f"{folder}/city")
+    assert SourceTables(spark, folder).read("city").count() == 3
