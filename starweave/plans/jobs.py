@@ -193,6 +193,12 @@ def dim_staff_current(spark: SparkSession, root: str) -> DataFrame:
 # --- facts and marts ------------------------------------------------------------------
 
 def _facts(spark: SparkSession, root: str, which: str, variant: str, bounds: str) -> DataFrame:
+    return _fact_and_dimensions(spark, root, which, variant, bounds)[f"core.fact_{which}"]
+
+
+def _fact_and_dimensions(spark: SparkSession, root: str, which: str, variant: str = "history",
+                         bounds: str = "closed") -> dict[str, DataFrame]:
+    """One fact of a first load with the dimensions and the calendar it refers to."""
     src = SourceTables(spark, root)
     wh = _warehouse(spark, f"{which}-{variant}", variant, calendar=True)
     dims = (_history_dims if variant == "history" else _current_dims)(src, wh)
@@ -204,8 +210,7 @@ def _facts(spark: SparkSession, root: str, which: str, variant: str, bounds: str
     else:
         fact = rental.fact_rental(src.read("rental"), src.read("payment"), dims["core.dim_inventory"],
                                   dims["core.dim_staff"], calendar, history, bounds)
-    table = f"core.fact_{which}"
-    return _publish(wh, {table: (fact, None)})[table]
+    return _publish(wh, {f"core.fact_{which}": (fact, None)}) | dims | {"core.dim_date": calendar}
 
 
 def fact_payment_history(spark: SparkSession, root: str, bounds: str = "closed") -> DataFrame:
@@ -249,12 +254,14 @@ def _first_history_load(spark: SparkSession, root: str, purpose: str,
 
 def sales_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue mart of a first history load."""
-    return _first_history_load(spark, root, "sales-date")[1].tables["report.sales_date"]
+    t = _fact_and_dimensions(spark, root, "payment")
+    return rental.sales_by_date(t["core.fact_payment"], t["core.dim_date"])
 
 
 def sales_by_film(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per film title of a first history load."""
-    return _first_history_load(spark, root, "sales-film")[1].tables["report.sales_film"]
+    t = _fact_and_dimensions(spark, root, "payment")
+    return rental.sales_by_film(t["core.fact_payment"], t["core.dim_inventory"])
 
 
 def full_load_history(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
@@ -274,14 +281,14 @@ def full_load_current(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_
 
 def sales_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per store city of a first history load, staff resolved at payment time."""
-    t = _first_history_load(spark, root, "sales-city")[1].tables
+    t = _fact_and_dimensions(spark, root, "payment")
     return rental.sales_by_city_month(t["core.fact_payment"], t["core.dim_staff"],
                                       t["core.dim_date"])
 
 
 def overdue_rentals_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     """Returned and overdue rentals per store city and month of a first history load."""
-    t = _first_history_load(spark, root, "overdue")[1].tables
+    t = _fact_and_dimensions(spark, root, "rental")
     return rental.overdue_rentals_by_city_month(t["core.fact_rental"], t["core.dim_inventory"],
                                                 t["core.dim_staff"], t["core.dim_date"])
 

@@ -224,7 +224,8 @@ def mart_totals(fact_payment: DataFrame, sales_date: DataFrame, sales_film: Data
 
 def verify_facts(tables: dict[str, DataFrame]) -> None:
     """Fail on repeated fact keys, fact references without a dimension row, or wrong mart totals."""
-    totals = mart_totals(tables["core.fact_payment"], tables["report.sales_date"], tables["report.sales_film"])
+    totals = mart_totals(tables["core.fact_payment"], tables["report.sales_date"],
+                         tables["report.sales_film"])
     found = [(totals.filter(~F.col("mart_amount").eqNullSafe(F.col("fact_amount"))),
               "a sales mart does not add up to the payment fact")]
     found += [(checks.check_unique(tables[n], PRIMARY_KEYS[n]), f"{n}.{PRIMARY_KEYS[n]} is not unique")
