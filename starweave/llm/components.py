@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.packs import stored
+from starweave.llm.packs import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,4 +28,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct())
+        turned = stored(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct())
+        discard(edges)
+        edges = turned

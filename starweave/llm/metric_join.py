@@ -139,8 +139,10 @@ def _regions(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
                     [pa.array(found.view(np.int64)), pa.array(pivot)], ["code", "pivot"]))],
                 names=["id", "n", "whole", "regions"])
 
-    return P.stored(P.exchange(packs, ask, smallest_ids).mapInArrow(
+    regions = P.stored(P.exchange(packs, ask, smallest_ids).mapInArrow(
         placed, "id long, n long, whole long, regions array<struct<code: long, pivot: long>>"))
+    P.discard(packs)
+    return regions
 
 
 def _sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -258,6 +260,7 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     close = _close_pairs(inner.join(mixed.select("code", "blocks"), "code")
                          .join(sets.select("id", "parity").distinct(), "id"), least).distinct()
     more = P.stored(_compared(close, sets).where(within).select("a", "b"))
+    P.discard(sets)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
     return (regions.join(found, "id", "left")

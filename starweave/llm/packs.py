@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _powers: dict[int, np.ndarray] = {}
+#: Folder of each table that ``stored`` wrote in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Pack(NamedTuple):
@@ -173,15 +176,24 @@ def stored(rows: DataFrame, bucket_col: str | None = None) -> DataFrame:
     path = scratch_root(spark, name)
     if bucket_col is None:
         rows.write.option("compression", "zstd").parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
+        _folders[table] = path
+        return table
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.write.format("parquet").option("compression", "zstd").bucketBy(buckets, bucket_col)
      .option("path", path).saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay; the name is needed no more
+    _folders[table] = path
     return table
 
 
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` returned, once no later plan reads it."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def bucket_count(packs: DataFrame, bucket_bytes: int) -> int:
     """A power of two, at least 64, so that a bucket answers for about ``bucket_bytes`` of text."""
     total = packs.agg(F.sum(F.length("data"))).first()[0] or 0
