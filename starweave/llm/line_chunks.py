@@ -1,9 +1,8 @@
 """Removal of multi-line passages that an earlier document already holds.
 
-Lines are grouped into chunks whose ends depend on the lines themselves: a chunk ends where a
-hash over the last two lines is a multiple of the mean chunk size.  A passage that moved to
-another place therefore falls into the same chunks again.  Everything here is a DataFrame
-expression.
+Each line that isn't blank forms a chunk with the next such line and the blank lines in between.
+The chunks overlap, so every passage of two or more lines consists of whole ones, wherever it
+stands and whatever surrounds it.  Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Mean number of lines from one chunk end to the next.
-CHUNK_LINES = 3
 _LAST = (1 << 63) - 1
 
 
@@ -23,58 +20,55 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda v: use(v))[0]
 
 
-def chunks(text: Column, chunk_lines: int = CHUNK_LINES) -> Column:
-    """The text cut into chunks of whole lines; joined by line feeds, they give the text again."""
-    def ends(codes: Column) -> Column:
-        """Lines after which a chunk ends, counted from 1; the last line always ends one."""
-        rolling = lambda i: F.xxhash64(F.get(codes, i - 2), F.get(codes, i - 1))
-        inner = F.filter(F.sequence(F.lit(1), F.size(codes) - 1),
-                         lambda i: (i > 1) & (F.pmod(rolling(i), F.lit(chunk_lines)) == 0))
-        return F.concat(F.when(F.size(codes) > 1, inner).otherwise(F.array().cast("array<int>")),
-                        F.array(F.size(codes)))
+def _with_lines(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(lines, filled)``: the lines of the text, and the places of those that aren't blank."""
+    filled = lambda lines: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+    return once(F.split(text, "\n", -1), lambda lines: once(filled(lines), lambda at: use(lines, at)))
 
-    def cut(lines: Column) -> Column:
-        return once(ends(F.transform(lines, lambda line: F.xxhash64(line))), lambda at: F.transform(at, lambda end, i: once(
-            F.when(i > 0, F.get(at, i - 1)).otherwise(0),
-            lambda start: F.array_join(F.slice(lines, start + 1, end - start), "\n"))))
 
-    return once(F.split(text, "\n", -1), cut)
+def chunks(text: Column) -> Column:
+    """The overlapping chunks of the text, each from one line that isn't blank to the next."""
+    return _with_lines(text, lambda lines, at: F.transform(
+        F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(0))),
+        lambda start, k: F.array_join(F.slice(lines, start + 1, F.get(at, k + 1) - start + 1), "\n")))
 
 
-def several_lines(chunk: Column) -> Column:
-    """Whether a chunk has two lines or more that aren't blank."""
-    return F.size(F.filter(F.split(chunk, "\n"), lambda line: line.rlike(r"\S"))) > 1
+def _lines_outside(text: Column, found: Column) -> Column:
+    """Lines in none of the chunks numbered in ``found``; no lines if only blank ones are left."""
+    def kept(lines: Column, at: Column) -> Column:
+        gone = F.flatten(F.transform(found, lambda k: F.sequence(F.get(at, k), F.get(at, k + 1))))
+        return once(gone, lambda gone: F.when(F.size(F.array_except(at, gone)) > 0, F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)))
+            .otherwise(F.array().cast("array<string>")))
 
+    return _with_lines(text, kept)
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``docs`` without the chunks of several lines that a document with a smaller id holds too.
 
-    Keeps every row and column and adds ``n_removed_lines``.  Chunks count as equal only if all
-    their bytes are.  A null text stays null; a text of which nothing is left becomes empty.
-    Rows with the same id don't remove each other's chunks, and a row without an id ranks last.
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the passages of two or more lines that a document with a smaller id holds too.
+
+    Keeps every row and column and adds ``n_removed_lines``.  Passages count as equal only if all
+    their bytes are, by SHA-256.  They start and end with a line that isn't blank; blank lines
+    around them stay and keep paragraphs apart.  A null text stays null; a text of which nothing
+    or only blank lines are left becomes empty.  Rows with the same id don't remove each other's
+    passages, and a row without an id ranks last.
     """
     taken = {c.lower() for c in docs.columns}
     own, mark, found, count = (next(f"{n}{i or ''}" for i in range(len(taken) + 1) if f"{n}{i or ''}" not in taken)
                                for n in ("row_id", "row_hash", "repeated", "n_removed_lines"))
     keyed = docs.withColumns({own: F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)),
                               mark: F.xxhash64(text_col)})
+    codes = F.transform(chunks(F.col(text_col)), lambda chunk: F.unhex(F.sha2(chunk, 256)))
     parts = keyed.where(F.col(text_col).contains("\n")).select(
-        F.col(own).alias("id"), F.col(mark).alias("hash"),
-        F.explode(chunks(F.col(text_col), chunk_lines)).alias("chunk")).where(several_lines(F.col("chunk")))
-    # Grouping by the chunk itself compares its bytes.
-    repeated = (parts.groupBy("chunk").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                .where("first < last").select(F.xxhash64("chunk").alias("code"), "chunk", "first"))
-    late = (parts.select("id", "hash", F.xxhash64("chunk").alias("code"))
-            .join(repeated, "code").where("first < id")
-            .groupBy("id", "hash").agg(F.collect_set("chunk").alias(found))
+        F.col(own).alias("id"), F.col(mark).alias("hash"), F.posexplode(codes).alias("number", "code"))
+    repeated = (parts.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                .where("first < last").select("code", "first"))
+    late = (parts.join(repeated, "code").where("first < id")
+            .groupBy("id", "hash").agg(F.collect_set("number").alias(found))
             .select(F.col("id").alias(own), F.col("hash").alias(mark), found))
-    joined = keyed.join(late, [own, mark], "left")
-    kept = F.filter(chunks(F.col(text_col), chunk_lines), lambda c: ~F.array_contains(F.col(found), c))
-    n_lines = lambda t: F.size(F.split(t, "\n", -1))
-    joined = joined.withColumn(mark, F.when(F.col(found).isNotNull(), kept))
-    gone = F.when(F.col(mark).isNull(), 0).when(F.size(mark) == 0, n_lines(F.col(text_col))).otherwise(
-        n_lines(F.col(text_col)) - n_lines(F.array_join(mark, "\n")))
+    joined = keyed.join(late, [own, mark], "left").withColumn(
+        mark, F.when(F.col(found).isNotNull(), _lines_outside(F.col(text_col), F.col(found))))
+    gone = F.when(F.col(mark).isNull(), 0).otherwise(F.size(F.split(F.col(text_col), "\n", -1)) - F.size(mark))
     return joined.select(
         *[F.coalesce(F.array_join(mark, "\n"), F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`")
           for c in docs.columns], gone.alias(count))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.llm.interval_dedup import remove_repeated_bytes
-from starweave.llm.line_chunks import chunks, remove_repeated_chunks
+from starweave.llm.line_chunks import remove_repeated_chunks
 from starweave.llm.metric_join import join_similar
 from starweave.llm.sketch_dedup import remove_repeated_runs
 
@@ -93,29 +93,42 @@ def test_similar_documents_equal_brute_force(spark, texts, size, percent):
     assert len(set(component.values())) < len(component) - 5
 
 
-def test_repeated_line_chunks_equal_brute_force(spark):
+def test_repeated_lines_equal_brute_force(spark):
     draw = random.Random(2)
     lines = lambda n: [f"line {draw.random()}" for _ in range(n)]
-    shared = lines(40)
+    shared, two, spaced = lines(40), lines(2), ["a", "", " ", "b"]
+    # Made-up texts: long and short shared passages amid other lines, single shared lines, repeated ids.
     rows = [(1, "\n".join(lines(9) + shared + lines(3))), (2, "\n".join(lines(4) + shared)), (3, "\n".join(shared)),
             (3, "\n".join(shared)), (4, None), (5, ""), (6, "\n\n"), (7, "\n\n"), (8, "one line"), (9, "one line"),
-            (10, "\n".join(lines(5)))]
+            (10, "\n".join(lines(5))), (11, "\n".join(["", *shared, "", ""])),
+            (12, "\n".join(lines(3) + shared[7:8] + lines(2) + shared[30:31])), (13, "c\nd"), (13, "e\nc\nd")]
+    rows += [(20 + i, "\n".join(lines(i % 3 + 1) + two + lines(2) + [""] + spaced + [""] + lines(1))) for i in range(20)]
+    filled = {}
+    for i, text in rows:
+        at = [k for k, line in enumerate((text or "").split("\n")) if line.strip()]
+        filled.setdefault(i, []).append((text, at))
+    held, want = set(), []
+    for i in sorted(filled):
+        new = set()
+        for text, at in filled[i]:
+            split, gone = (text or "").split("\n"), set()
+            for a, b in zip(at, at[1:], strict=False):
+                new.add(tuple(split[a:b + 1]))
+                if tuple(split[a:b + 1]) in held:
+                    gone.update(range(a, b + 1))
+            if gone and gone.issuperset(at):
+                gone.update(range(len(split)))
+            want.append((i, text and "\n".join(x for k, x in enumerate(split) if k not in gone), len(gone)))
+        held |= new
     docs = table(spark, rows)
-    cut = [(r.doc_id, r.parts) for r in docs.select("doc_id", chunks(F.col("text")).alias("parts")).collect()]
-    several = lambda chunk: sum(bool(x.strip()) for x in chunk.split("\n")) >= 2
-    first = {}
-    for i, parts in cut:
-        for part in parts or []:
-            first[part] = min(i, first.get(part, i))
-    want = sorted((i, None if p is None else "\n".join(c for c in p if not several(c) or first[c] == i)) for i, p in cut
-                  if i != 4)
     found = remove_repeated_chunks(docs)
-    got = {(r.doc_id, r.text) for r in found.collect()}
-    assert got == {*want, (4, None)}
     assert found.columns == [*docs.columns, "n_removed_lines"]
-    removed = {r.doc_id: r.n_removed_lines for r in found.collect()}
-    assert removed[2] >= 20 and removed[3] >= 20 and removed[1] == removed[10] == removed[7] == removed[9] == 0
-    assert sorted("\n".join(p) for i, p in cut if i != 4) == sorted(t for _, t in rows if t is not None)
+    got = [(r.doc_id, r.text, r.n_removed_lines) for r in found.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    removed = {i: n for i, _, n in got}
+    assert removed[2] == removed[3] == 40 and removed[11] == 43
+    assert all(removed[i] == 6 for i in range(21, 40))
+    assert not any(removed[i] for i in (1, 5, 6, 7, 8, 9, 10, 12, 13, 20))
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_runs, remove_repeated_bytes, remove_repeated_chunks, join_similar])
