@@ -9,6 +9,8 @@ among them, its pivot.
 1. Every document is compared with its pivots; those within the threshold are linked.
 2. What a region still holds in several components is joined again.  By the triangle inequality,
    two documents can only be within the threshold if their distances to the pivot are.
+3. All links lie inside components.  There, every two different sets are compared in blocks, which
+   only add up the number of links of each.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BUCKET_BYTES = 8 << 20
 #: Rows of a region that are compared with as many others at once.
 BLOCK_ROWS = 2000
+#: Rows and shingles of a component's block in which links are counted.
+LINK_ROWS, LINK_SHINGLES = 4000, 2 << 20
 #: Bits of the sketch that bounds how many shingles two sets differ in.
 PARITY_BITS = 1024
 #: Sizes of neighbouring bands grow by this factor.
@@ -89,14 +93,20 @@ def projections(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, similarit
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _described(pack: P.Pack, shingle_words: int, similarity: float) -> P.Pack:
-    """For each document: number of shingles, code of the whole set, codes of its projections."""
-    doc, codes = shingle_sets(pack, shingle_words)
-    sizes = np.bincount(doc, minlength=len(pack.ids))
+def _set_codes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One code for the whole set of each document; 0 for an empty one."""
     whole = np.zeros(len(sizes), np.uint64)
     some = np.flatnonzero(sizes)
     if len(some):
         whole[some] = P.mix(np.add.reduceat(P.mix(codes), (np.cumsum(sizes) - sizes)[some]) + sizes[some].astype(np.uint64))
+    return whole
+
+
+def _described(pack: P.Pack, shingle_words: int, similarity: float) -> P.Pack:
+    """For each document: number of shingles, code of the whole set, codes of its projections."""
+    doc, codes = shingle_sets(pack, shingle_words)
+    sizes = np.bincount(doc, minlength=len(pack.ids))
+    whole = _set_codes(codes, sizes)
     where, found = projections(doc, codes, sizes, similarity)
     everyone = np.arange(len(sizes))
     where = np.concatenate([everyone, everyone, where])
@@ -146,21 +156,23 @@ def _regions(docs: DataFrame, shingle_words: int, similarity: float, id_col: str
 
 
 def _sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """id, shingle codes and their parity sketch."""
+    """id, shingle codes, their parity sketch and the code of the whole set."""
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in P.packs_of(batches):
             doc, codes = shingle_sets(pack, shingle_words)
             n = len(pack.ids)
             cell = doc * PARITY_BITS + (P.mix(codes) % np.uint64(PARITY_BITS)).astype(np.int64)
             odd = np.packbits(np.bincount(cell, minlength=n * PARITY_BITS) & 1).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=n))]).astype(np.int32)
+            sizes = np.bincount(doc, minlength=n)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(pack.ids), pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64))),
-                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64), pa.array(odd))],
-                names=["id", "codes", "parity"])
+                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64), pa.array(odd)),
+                pa.array(_set_codes(codes, sizes).view(np.int64))],
+                names=["id", "codes", "parity", "set"])
 
     return P.stored(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-                    .mapInArrow(listed, "id long, codes array<long>, parity array<long>"), "id")
+                    .mapInArrow(listed, "id long, codes array<long>, parity array<long>, set long"), "id")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,6 +215,77 @@ def _close_pairs(inner: DataFrame, least: int) -> DataFrame:
             .mapInArrow(compared, "a long, b long"))
 
 
+def _common(codes: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
+    """How many codes each row of ``left`` shares with each of ``right``; ``row`` holds each code's row."""
+    _, column, times = np.unique(codes, return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[column]
+    column, row = (np.cumsum(shared) - 1)[column[keep]], row[keep]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    width = 1024
+    for start in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((rows, min(width, int(column[b - 1]) - start + 1)), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def _link_counts(regions: DataFrame, found: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """``set``, ``own`` and ``n_links`` of every distinct set of a component.
+
+    ``own`` is the id of rows that share theirs, which don't link to each other, and else
+    ``NO_ID``.  Rows with equal sets are one row with a weight here.
+    """
+    nodes = P.stored(regions.where("n > 0").join(found, "id").groupBy("component", F.col("whole").alias("set"), "own").agg(
+        F.min("id").alias("id"), F.min("n").alias("n"), F.count("*").alias("weight")))
+    # The smallest id with a set is the one whose shingles are stored.
+    equal = nodes.groupBy("set").agg(F.min("id").alias("first"), F.sum("weight").alias("total"))
+    several = nodes.groupBy("component").agg(F.min("set").alias("x"), F.max("set").alias("y"), F.ceil(F.greatest(
+        F.count("*") / LINK_ROWS, F.sum("n") / LINK_SHINGLES)).alias("blocks")).where("x < y").drop("x", "y")
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _groups(batches):
+            # Rows that repeat both id and text are stored more than once.
+            once = np.unique(np.stack([part.column(c).to_numpy() for c in ("set", "own")]), axis=1, return_index=True)[1]
+            part = part if len(once) == part.num_rows else part.take(once)
+            block, i, j, whole, own, n, weight = (part.column(c).to_numpy() for c in (
+                "block", "i", "j", "set", "own", "n", "weight"))
+            left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+            if not len(left) or not len(right):
+                continue
+            codes = part.column("codes").combine_chunks().flatten().to_numpy()
+            common = _common(codes, np.repeat(np.arange(len(n)), n), left, right, len(n))
+            links = np.zeros(len(n), np.int64)
+            for at in np.array_split(np.arange(len(left)), -(-len(left) // 256)):
+                x = left[at, None]
+                linked = ((common[at].astype(np.int64) * (1000 + least) >= (n[x] + n[right]) * least)
+                          & (whole[x] != whole[right]) & ((own[x] != own[right]) | (own[x] == P.NO_ID)))
+                links[left[at]] += linked @ weight[right]
+                if i[0] != j[0]:
+                    links[right] += weight[left[at]] @ linked
+            yield pa.RecordBatch.from_pydict({"set": whole, "own": own, "near": links})
+
+    block = F.pmod(F.xxhash64("set", "own"), "blocks")
+    # Not an equality of columns: the join on the id alone needs no shuffle of the sets.
+    same = F.col("set").bitwiseXOR(F.col("other_set")) == 0
+    rows = (nodes.drop("id").join(several, "component").join(equal.select("set", F.col("first").alias("id")), "set")
+            .join(sets.select("id", "codes", F.col("set").alias("other_set")), "id").where(same)
+            .select(F.col("component").alias("code"), "set", "own", "n", "weight", "codes", block.alias("block"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+            .select("code", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "block", "set", "own", "n", "weight", "codes"))
+    near = (rows.repartition("code", "i", "j").sortWithinPartitions("code", "i", "j")
+            .mapInArrow(counted, "set long, own long, near long").groupBy("set", "own").agg(F.sum("near").alias("near")))
+    others = F.col("total") - F.when(F.col("own") == P.NO_ID, 1).otherwise(F.col("weight"))
+    counts = P.stored(nodes.join(equal, "set").join(near, ["set", "own"], "left").select(
+        "set", "own", (others + F.coalesce("near", F.lit(0))).alias("n_links")))
+    P.discard(nodes)
+    return counts
+
+
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows with equal (code, i, j) of a sorted partition."""
     rest: list[pa.RecordBatch] = []
@@ -222,15 +305,16 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+                 id_col: str = "doc_id", text_col: str = "text", count_links: bool = True) -> DataFrame:
+    """``id_col``, ``n_shingles``, ``component_id`` and ``n_links`` for each row of ``docs``.
 
     Two documents are linked if the shingles that they share are at least ``similarity`` (to
     three digits) of all that they have.  ``component_id`` is the smallest id that links lead
     to, the row's own included.  A-Z count as lower case.  A text with fewer words than a
     shingle has one shingle of all its words; a null or blank text has none and no link.  Rows
-    that share an id share their links.  A row without an id is not linked, and its component is
-    null.
+    that share an id share their component.  A row without an id is not linked, and its component
+    is null.  ``n_links`` is the number of rows with another id that the row itself is linked to;
+    ``count_links=False`` leaves this column out where only the components are needed.
     """
     regions = _regions(docs, shingle_words, similarity, id_col, text_col)
     # The code of a whole set is a region too: its pivot stands for all of its copies.
@@ -260,9 +344,16 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     close = _close_pairs(inner.join(mixed.select("code", "blocks"), "code")
                          .join(sets.select("id", "parity").distinct(), "id"), least).distinct()
     more = P.stored(_compared(close, sets).where(within).select("a", "b"))
-    P.discard(sets)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
-    return (regions.join(found, "id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+    result = [F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")]
+    if not count_links:
+        P.discard(sets)
+        return regions.join(found, "id", "left").select(result)
+    repeated = regions.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id", F.col("id").alias("own"))
+    rows = regions.select("id", "n", "whole").join(repeated, "id", "left").withColumn(
+        "own", F.coalesce("own", F.lit(P.NO_ID)))
+    counts = _link_counts(rows, found, sets, least)
+    P.discard(sets)
+    return (rows.join(found, "id", "left").join(counts.withColumnRenamed("set", "whole"), ["whole", "own"], "left")
+            .select(*result, F.when(F.col("component").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).alias("n_links")))

@@ -83,7 +83,7 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their runs of three words."""
+    """Groups and number of links of documents that share nine tenths of their runs of three words."""
     return metric_join.join_similar(_table(spark, folder, "documents"), shingle_words=3, similarity=0.9)
 
 
@@ -102,7 +102,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    return _without(docs, metric_join.join_similar(docs).where("component_id < doc_id"))
+    return _without(docs, metric_join.join_similar(docs, count_links=False).where("component_id < doc_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

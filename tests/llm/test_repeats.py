@@ -40,7 +40,7 @@ def texts():
             for _ in range(draw.randrange(4)):
                 changed[draw.randrange(80)] = draw.choice(words)
             rows.append((20 + group + 10 * copy, " ".join(changed)))
-    return rows
+    return [*rows, (20, rows[-7][1] + " more"), (20, rows[-7][1])]
 
 
 def kept_after(rows, size, units, joined):
@@ -82,14 +82,18 @@ def test_similar_documents_equal_brute_force(spark, texts, size, percent):
         return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
     sets = [(i, shingles(t)) for i, t in texts]
+    linked = lambda a, x, b, y: a != b and x and 100 * len(x & y) >= percent * len(x | y)
+    n_links = [sum(bool(linked(a, x, b, y)) for b, y in sets) for a, x in sets]
     component = {i: i for i, _ in sets}
     for a, x in sets:
         for b, y in sets:
-            if a < b and x and 100 * len(x & y) >= percent * len(x | y) and component[a] != component[b]:
+            if a < b and linked(a, x, b, y) and component[a] != component[b]:
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
     got = join_similar(table(spark, texts), size, percent / 100).collect()
-    assert sorted(tuple(r) for r in got) == sorted((i, len(s), component[i]) for i, s in sets)
+    assert sorted(tuple(r) for r in got) == sorted(
+        (i, len(s), component[i], n) for (i, s), n in zip(sets, n_links, strict=True))
+    assert max(n_links) > 2
     assert len(set(component.values())) < len(component) - 5
 
 
