@@ -3,7 +3,7 @@
 A keyed Feistel network permutes all values of one format among themselves.  A card number
 becomes another card number with a valid check digit, a date another date.  Equal values get
 equal pseudonyms wherever they stand, also when they are punctuated differently, and the key
-turns them back.
+turns them back.  Only dates as day/month/year have pseudonyms of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to 2099-12-31
+#: Days after the 12th of a month, which day/month/year can't be mistaken for month/day/year.
+LATE_DAYS = [d for d in range(DAYS) if datetime.date.fromordinal(FIRST_DAY + d).day > 12]
+#: No country code is the start of another: +1 and +7, these of two digits, all others of three.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -71,12 +76,13 @@ def _card(found: str, key: bytes, back: bool) -> str | None:
 
 
 def _phone(found: str, key: bytes, back: bool) -> str | None:
-    """Phone numbers keep their country code; the other digits are permuted."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|", found)[0]
-    rest = re.sub(r"\D", "", found[len(country):])
-    if not 7 <= len(rest) <= 12:
+    """Phone numbers keep their country code, read from the digits; the others are permuted."""
+    digits = re.sub(r"\D", "", found)
+    if not 7 <= len(digits) <= 15:
         return None
-    return country + _refill(found[len(country):], _digits(rest, key, "phone" + country, back))
+    country = _COUNTRY.match(digits)[0] if found[0] == "+" else ""
+    kind = f"phone+{country}" if country else "phone"
+    return _refill(found, country + _digits(digits[len(country):], key, kind, back))
 
 
 def _ssn(found: str, key: bytes, back: bool) -> str | None:
@@ -99,17 +105,25 @@ def _ip(found: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(found: str, key: bytes, back: bool) -> str | None:
-    """Dates as year-month-day, day.month.year or month/day/year, from 1900 to 2099."""
+    """Dates as year-month-day, day.month.year, month/day/year or day/month/year, from 1900 to 2099.
+
+    With slashes, the day comes first only if it is over 12.  Such dates are permuted among
+    themselves, so that their pseudonyms are read in the same way.
+    """
     sign = re.search(r"\D", found)[0]
-    layout = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[sign]
+    late = sign == "/" and int(found[:2]) > 12
+    layout = "%d/%m/%Y" if late else {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[sign]
     try:
         day = datetime.datetime.strptime(found, layout).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < DAYS:
         return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date", back))
-    return {"-": f"{new:%Y-%m-%d}", ".": f"{new:%d.%m.%Y}", "/": f"{new:%m/%d/%Y}"}[sign]
+    if late:
+        new = LATE_DAYS[permute(bisect_left(LATE_DAYS, day), len(LATE_DAYS), key, "late date", back)]
+    else:
+        new = permute(day, DAYS, key, "date", back)
+    return format(datetime.date.fromordinal(FIRST_DAY + new), layout)
 
 
 _SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789"
@@ -139,7 +153,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip),
     "ssn": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _ssn),
     "card": (r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
-    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
               r"|(?<![\w(+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)", _phone),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))

@@ -83,6 +83,20 @@ def test_pseudonyms_keep_their_format_link_and_reverse(spark):
     assert by_id[90] is None and by_id[93] == "12 34 !?" and len(got) == 2 + len(ODD)
 
 
+def test_pseudonyms_of_day_first_dates_and_unseparated_phone_numbers():
+    # Dates and phone numbers are made up for the test.
+    for date in ("25/12/2020", "13/01/1900", "31/12/2099", "12/25/2020", "05/06/1999"):
+        new, count = pseudonymise(f"le {date}.", b"key")
+        assert count == 1 and date not in new and pseudonymise(new, b"key", back=True)[0] == f"le {date}."
+        assert (int(new[3:5]) > 12) == (int(date[:2]) > 12)
+    assert pseudonymise("31/02/2020", b"key") == ("31/02/2020", 0)
+    for same in (("+1 (555) 123-4567", "+15551234567", "+1.555.123.4567"), ("+44 20 7946 0958", "+442079460958"),
+                 ("+353 1 234 5678", "+35312345678"), ("+33 1 23 45 67 89", "+33123456789")):
+        new = [pseudonymise(phone, b"key")[0] for phone in same]
+        assert len({re.sub(r"\D", "", n) for n in new}) == 1 and new[0] != same[0]
+        assert [pseudonymise(n, b"key", back=True)[0] for n in new] == list(same)
+
+
 def test_boundaries_waste_least_padding():
     draw = random.Random(3)
     for _ in range(30):
