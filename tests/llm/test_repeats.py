@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.llm import metric_join
 from starweave.llm.interval_dedup import remove_repeated_bytes
 from starweave.llm.line_chunks import remove_repeated_chunks
 from starweave.llm.metric_join import join_similar
@@ -76,7 +77,8 @@ def test_repeated_bytes_equal_brute_force(spark, texts):
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, texts, size, percent):
+def test_similar_documents_equal_brute_force(spark, texts, size, percent, monkeypatch):
+    monkeypatch.setattr(metric_join, "LINK_ROWS", 3)  # several blocks in a component
     def shingles(text):
         words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
         return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
