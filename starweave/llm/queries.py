@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starweave.llm import (
     edit_match,
+    exact_search,
     fair_toxicity,
     feistel_pseudonyms,
+    importance_resampling,
     interval_dedup,
     length_buckets,
     line_chunks,
@@ -87,6 +89,17 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return metric_join.join_similar(_table(spark, folder, "documents"), shingle_words=3, similarity=0.9)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product with each hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_search.nearest_by_product(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark's texts; a twentieth of them is drawn."""
+    return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on all labels, doesn't reject."""
     model = fair_toxicity.learn_toxicity(docs, _table(spark, folder, "labels"))
