@@ -19,6 +19,13 @@ DAY_NAMES_RU = ["Понедельник", "Вторник", "Среда", "Че
 # Russian month names, January first, capitalised nominative.
 MONTH_NAMES_RU = ["Январь", "Февраль", "Март", "Апрель", "Май", "Июнь",
                   "Июль", "Август", "Сентябрь", "Октябрь", "Ноябрь", "Декабрь"]
+# Russian month names in the genitive, as in a date, January first.
+MONTHS_OF_RU = ["января", "февраля", "марта", "апреля", "мая", "июня",
+                "июля", "августа", "сентября", "октября", "ноября", "декабря"]
+# English month names, January first, and day names, Monday first.
+MONTH_NAMES_EN = ["January", "February", "March", "April", "May", "June",
+                  "July", "August", "September", "October", "November", "December"]
+DAY_NAMES_EN = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 # Quarter labels, first quarter first.
 QUARTER_NAMES = ["First", "Second", "Third", "Fourth"]
 
@@ -39,6 +46,19 @@ def day_suffix(dom: Column) -> Column:
     return F.concat(dom.cast("string"), suffix)
 
 
+def day_title(d: Column, months: list[str]) -> Column:
+    """Day, month name and year: '1 September 2022', '1 сентября 2022'.
+
+    Names come from the given list, never from the language set on the machine.
+    """
+    return F.concat_ws(" ", F.dayofmonth(d), F.element_at(_names(months), F.month(d)), F.year(d))
+
+
+def day_name(d: Column, days: list[str]) -> Column:
+    """Name of the weekday from a list that starts with Monday."""
+    return F.element_at(_names(days), F.weekday(d) + 1)
+
+
 def date_series(spark: SparkSession, start: dt.date, n: int) -> DataFrame:
     """``n`` consecutive days from ``start`` as column ``d``; empty when ``n <= 0``."""
     ids = spark.range(max(int(n), 0))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from .extract import ts_lit
 from .keys import assign_surrogate_keys
+from .scd import require_unique
 
 
 def _value(v: Any) -> Column:
@@ -62,24 +63,34 @@ def insert_rows(table: DataFrame, rows: DataFrame, key: str, at: dt.datetime) ->
     return table.unionByName(keyed.select(*fill))
 
 
-def add_column(table: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
-    """Add a nullable column at the end; existing rows read NULL."""
-    return table.withColumn(name, F.lit(None).cast(dtype))
+def add_column(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """The table schema with a nullable column at the end.
 
+    Nothing is written: files from before the change read NULL for the column.
+    """
+    if name in schema.names:
+        raise ValueError(f"the table has a column {name} already")
+    return T.StructType([*schema.fields, T.StructField(name, dtype, True)])
 
-def update_from(target: DataFrame, changes: DataFrame, on: str,
-                values: Mapping[str, str], where: Column | None = None) -> DataFrame:
-    """Update matching target rows from columns of a second table.
 
-    ``values`` maps target columns to change columns.  ``changes`` must hold
-    one row per ``on`` value; unmatched target rows are unchanged.
+def update_from(target: DataFrame, changes: DataFrame, on: str,
+                values: Mapping[str, Any], where: Column | None = None) -> DataFrame:
+    """Update the target rows that a second table has a row for.
+
+    ``values`` maps target columns to what they become, a change column's
+    name, a literal or an expression; ``where`` restricts the update.  Both
+    may refer to the target's columns by name and to those of the change row
+    as ``changes.<name>``.  All other rows and columns stay as they are.  A
+    key that occurs twice in ``changes`` would multiply rows and raises
+    :class:`~starweave.operators.scd.DuplicateKeyError`.
     """
-    src = changes.select(on, *[F.col(c).alias(f"_src_{t}") for t, c in values.items()],
-                         F.lit(True).alias("_hit"))
-    joined = target.join(src, on, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    known = changes.filter(F.col(on).isNotNull())
+    require_unique(known, on)
+    source = known.select(F.col(on).alias("_on"), F.struct(*changes.columns).alias("changes"))
+    joined = target.join(source, target[on] == source["_on"], "left")
+    hit = F.col("_on").isNotNull()
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))
-    cols = [F.when(hit, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
-            for c in target.columns]
-    return joined.select(*cols)
+    new = {c: F.col(v) if isinstance(v, str) else _value(v) for c, v in values.items()}
+    return joined.select(*[F.when(hit, new[c].cast(target.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+                           if c in new else F.col(c) for c in target.columns])

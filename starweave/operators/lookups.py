@@ -45,6 +45,21 @@ def join_point_in_time(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     return fact.join(dim, cond, how)
 
 
+def explain_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, ts: str, alias: str,
+                   bounds: str = "closed") -> DataFrame:
+    """Say in column ``alias`` how each fact row's key was found in a versioned dimension.
+
+    ``ok`` if a version contains the row's ``ts``, ``outside`` if the key has versions but none
+    does, ``unknown`` if it has none.  Every fact row comes back once, however many versions match:
+    a key's intervals are gathered first, at most one for each load that staged it.
+    """
+    known = dim.groupBy(F.col(dim_key).alias("_key")).agg(
+        F.collect_list(F.struct("effective_date_from", "effective_date_to")).alias("_spans"))
+    inside = F.exists("_spans", lambda s: within(F.col(ts), s["effective_date_from"], s["effective_date_to"], bounds))
+    found = F.when(F.col("_spans").isNull(), "unknown").when(inside, "ok").otherwise("outside")
+    return fact.join(known, fact[fact_key] == known["_key"], "left").select(*fact.columns, found.alias(alias))
+
+
 def join_version_segments(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                           ts: str, bounds: str = "closed", how: str = "inner") -> DataFrame:
     """Point-in-time join that stays linear however many versions a key has.

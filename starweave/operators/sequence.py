@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -97,3 +97,22 @@ def latest_at_or_before(facts: DataFrame, fact_key: str, fact_ts: str, events: D
     same = F.col("_ek").eqNullSafe(F.col("_k")) & F.col("_ek").isNotNull()
     return matched.select(*[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
                           *[F.when(same, F.col(f"_ev.{c}")).alias(c) for c in cols])
+
+
+def running_max(df: DataFrame, order: Sequence[str], cols: Sequence[str], prefix: str = "_max_") -> DataFrame:
+    """Attach to each row, as ``prefix + col``, the greatest value of ``cols`` up to and with it.
+
+    NULLs don't count.  ``order`` should tell all rows apart.  Rows are range-partitioned on it, so
+    a history of one or two names spreads over the cluster too: each partition finds its own running
+    maximum and adds the greatest value of the partitions before it, of which there is one row each.
+    """
+    checkpoint_dir(df.sparkSession)
+    fixed = (df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+             .checkpoint(eager=True))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    heads = fixed.groupBy("_slice").agg(*[F.max(c).alias(c) for c in cols]).select(
+        "_slice", *[F.max(c).over(before).alias(f"_head_{c}") for c in cols])
+    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (fixed.join(heads, "_slice")
+            .select(*df.columns, *[F.greatest(F.max(c).over(within), F.col(f"_head_{c}")).alias(prefix + c)
+                                   for c in cols]))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .extract import ts_lit
-from .lookups import count_at_most
-from .sequence import latest_at_or_before
+from .sequence import latest_at_or_before, running_max
 
 
 def edit_stamp() -> F.Column:
@@ -46,27 +45,24 @@ def versions_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
     return dim.filter(ts_lit(at).between(F.col("effective_date_from"), F.col("effective_date_to")))
 
 
-def missed_edits(edits: DataFrame, key: str, run_times: Sequence[dt.datetime]) -> DataFrame:
-    """Edits that watermark extraction at ``run_times`` never stages.
+def missed_edits(edits: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+    """Edits that watermark extraction never stages, given the run times in ``runs.run_ts``.
 
     An edit committed after a run whose time had already passed the edit's
     stamp is invisible to that run and filtered out by every later one.  For
     each edit committed by the last run, ``watermark`` is the greatest run
     time before its commit; the edit is missed when its stamp is older.
+    Edits and runs are read in one order of time, edits first at equal times.
     """
-    runs = sorted(set(run_times))
-    cols = ["edit_id", key, "op", "stamp", "committed_at", "watermark"]
-    if not runs:
-        return edits.limit(0).select(*[F.lit(None).alias(c) for c in cols])
-    once = edits.dropDuplicates(["edit_id"])
-    before = count_at_most(F.col("committed_at"), runs, strict=True)
-    marks = F.array(*[ts_lit(r) for r in runs])
-    staged = (once.filter(F.col("committed_at") <= ts_lit(runs[-1]))
-              .select("edit_id", key, "op", edit_stamp().alias("stamp"), "committed_at",
-                      before.alias("_before")))
-    with_mark = staged.filter(F.col("_before") > 0).withColumn(
-        "watermark", F.element_at(marks, F.col("_before")))
-    return with_mark.filter(F.col("stamp") < F.col("watermark")).select(*cols)
+    once = edits.dropDuplicates(["edit_id"]).select(
+        "edit_id", key, "op", edit_stamp().alias("stamp"), "committed_at", F.col("committed_at").alias("_at"),
+        F.lit(0).alias("_kind"))
+    marks = runs.select("run_ts", F.col("run_ts").alias("_at"), F.lit(1).alias("_kind")).distinct()
+    placed = running_max(once.unionByName(marks, allowMissingColumns=True), ["_at", "_kind", "edit_id"], ["run_ts"])
+    last = runs.agg(F.max("run_ts")).first()[0]
+    in_time = F.col("committed_at") <= F.lit(last).cast("timestamp_ntz")
+    return (placed.filter((F.col("stamp") < F.col("_max_run_ts")) & in_time)
+            .select("edit_id", key, "op", "stamp", "committed_at", F.col("_max_run_ts").alias("watermark")))
 
 
 def attribute_as_of(facts: DataFrame, fact_key: str, ts: str, edits: DataFrame, key: str,

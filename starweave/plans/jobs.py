@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import CALENDAR_DAYS, CALENDAR_START
+from ..functions.calendar import (CALENDAR_DAYS, CALENDAR_START, DAY_NAMES_EN, MONTH_NAMES_EN, MONTHS_OF_RU, day_name,
+                                  day_title)
 from ..operators import changes, checks, extract, snapshots
 from ..operators.keys import assign_surrogate_keys
 from ..operators.scd import LOOKUP, scd1_apply, scd2_apply
@@ -355,6 +356,19 @@ def extend_date_dimension(spark: SparkSession, root: str, start: dt.date = dt.da
     return _checked_calendar(SourceTables(spark, root), load.load_calendar(wh, start, days))
 
 
+def payment_day_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each day with payments in the calendar, as reports write it in Russian and in English."""
+    last = CALENDAR_START + dt.timedelta(days=CALENDAR_DAYS - 1)
+    days = (SourceTables(spark, root).read("payment").select(F.to_date("payment_date").alias("d")).distinct()
+            .filter(F.col("d").between(F.lit(CALENDAR_START), F.lit(last))))
+    d = F.col("d")
+    return days.select(
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("date_sort"),
+        day_title(d, MONTHS_OF_RU).alias("title_ru_genitive"),
+        day_title(d, MONTH_NAMES_EN).alias("title_en"),
+        day_name(d, DAY_NAMES_EN).alias("day_name_en"))
+
+
 def reset_warehouse(spark: SparkSession, root: str, variant: str = "history") -> DataFrame:
     """Reset a loaded warehouse: sixteen empty tables with their column counts."""
     wh, _ = _first_history_load(spark, root, "reset", seed_log=True)
@@ -429,9 +443,9 @@ def mart_totals_check(spark: SparkSession, root: str) -> DataFrame:
 def missed_late_edits(spark: SparkSession, root: str) -> DataFrame:
     """Inventory edits that committed too late for the logged inventory loads to stage."""
     src = SourceTables(spark, root)
-    runs = [r["update_dt"] for r in src.read("load_log")
-            .filter(F.col("table_name") == "staging.inventory").select("update_dt").distinct().collect()]
-    return snapshots.missed_edits(src.read("inventory_edits"), "inventory_id", runs)
+    runs = src.read("load_log").filter(F.col("table_name") == "staging.inventory")
+    return snapshots.missed_edits(src.read("inventory_edits"), "inventory_id",
+                                  runs.select(F.col("update_dt").alias("run_ts")))
 
 
 # --- source edits -------------------------------------------------------------------
@@ -475,12 +489,29 @@ def restore_inventory(spark: SparkSession, root: str, inventory_id: int = 4582,
 def add_deleted_column(spark: SparkSession, table_path: str) -> DataFrame:
     """Schema change: give an inventory table without ``deleted`` the nullable column.
 
-    The next version is written with the evolved schema; files written before
-    the change read NULL for the new column under the declared schema.
+    Only the declared schema changes.  The files stay where and as they are
+    and read NULL for the new column; rows written later may set it.
     """
-    old = spark.read.parquet(table_path)
-    evolved = changes.add_column(old, "deleted", SOURCE_SCHEMAS["inventory"]["deleted"].dataType)
-    return _next_inventory(spark, evolved.select(*SOURCE_SCHEMAS["inventory"].names))
+    wh = Warehouse(spark, scratch_root(spark, "source"))
+    txn = wh.begin()
+    evolved = changes.add_column(spark.read.parquet(table_path).schema, "deleted",
+                                 SOURCE_SCHEMAS["inventory"]["deleted"].dataType)
+    out = txn.declare("source.inventory", evolved, [table_path])
+    txn.commit()
+    return out
+
+
+def end_deleted_versions(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2019, 1, 1)) -> DataFrame:
+    """One version per copy as of ``at``; those of copies deleted by now end at their deletion."""
+    src = SourceTables(spark, root)
+    versions = inventory_as_of(spark, root, at).select(
+        "inventory_id", "film_id", "store_id", extract.ts_lit(extract.START_OF_TIME).alias("effective_date_from"),
+        F.coalesce("deleted", extract.ts_lit(extract.END_OF_TIME)).alias("effective_date_to"),
+        F.lit(True).alias("is_active"))
+    return changes.update_from(
+        versions, src.read("inventory"), "inventory_id",
+        {"effective_date_to": "changes.deleted", "is_active": False},
+        F.col("is_active") & F.col("changes.deleted").isNotNull())
 
 
 # --- source queries -----------------------------------------------------------------
@@ -612,6 +643,15 @@ def replay_full_history(spark: SparkSession, root: str, runs: list[dt.datetime]
     return out["payment"]
 
 
+def dim_inventory_current_as_of_run(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2019, 1, 1, 3)
+                                    ) -> DataFrame:
+    """Current-state inventory dimension as the latest quarterly load at or before ``at`` left it."""
+    runs = [r for r in replay.quarterly_runs() if r <= at]
+    if not runs:
+        return spark.createDataFrame([], warehouse_schemas("current")["core.dim_inventory"])
+    return replay_loads_current(spark, root, runs)
+
+
 def dim_inventory_as_of(spark: SparkSession, root: str,
                         at: dt.datetime = dt.datetime(2020, 6, 30, 12)) -> DataFrame:
     """Inventory versions valid at ``at`` in the replayed history dimension."""

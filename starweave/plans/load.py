@@ -30,7 +30,7 @@ from ..operators import checks
 from ..operators.extract import append_log, filter_changed, log_rows, snapshot, watermark_values
 from ..sources.schemas import (FACT_REFERENCES, PRIMARY_KEYS, SOURCE_SCHEMAS, WATERMARK_LOG,
                                required_columns, warehouse_schemas)
-from ..sources.store import Warehouse
+from ..sources.store import Transaction, Warehouse
 from ..sources.tables import SourceTables
 from . import rental
 
@@ -92,6 +92,21 @@ def load_calendar(wh: Warehouse, start: dt.date = CALENDAR_START, days: int = CA
     return out
 
 
+def merge_into(txn: Transaction, name: str, key: str, batch: DataFrame,
+               merge: Callable[[DataFrame | None, DataFrame, int], tuple[DataFrame, int]]) -> DataFrame:
+    """Merge a batch of changes into a stored dimension; return the whole dimension.
+
+    ``merge(prior, batch, start_key)`` gets the key ranges that hold the batch's keys and returns
+    their next state with the high key.  Other ranges are neither read nor written, and an empty
+    batch writes nothing.
+    """
+    parts = txn.touched(name, batch, key)
+    if parts is not None and not parts:
+        return txn.read(name)
+    dim, high = merge(txn.read_parts(name, parts), batch, txn.warehouse.high_key(name))
+    return txn.write(name, dim, high_key=high, key=key, parts=parts)
+
+
 def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
               variant: str = "history", bounds: str = "closed",
               seed_log: DataFrame | None = None,
@@ -106,6 +121,7 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
     """
     if variant not in ("history", "current"):
         raise ValueError(f"unknown variant {variant!r}")
+    history = variant == "history"
     schemas = warehouse_schemas(variant)
     step = on_step or (lambda name: None)
     if not wh.has("core.dim_date"):
@@ -115,10 +131,10 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
     if log is None:
         log = seed_log.select(*SOURCE_SCHEMAS["load_log"].names) if seed_log is not None else None
     txn = wh.begin(run_ts)
-    logged = ["staging.inventory", "staging.staff"] if variant == "history" else ["staging.inventory"]
+    logged = ["staging.inventory", "staging.staff"] if history else ["staging.inventory"]
     since = watermark_values(log, logged)
     inv_since = since["staging.inventory"]
-    if variant == "history":
+    if history:
         staff_rows = filter_changed(sources.read("staff"), since["staging.staff"])
     else:
         staff_rows = sources.read("staff")
@@ -136,26 +152,21 @@ def full_load(sources: SourceTables, wh: Warehouse, run_ts: dt.datetime, *,
     staged = {n: out[f"staging.{n}"] for n in (*SNAPSHOT_TABLES, "inventory", "staff")}
 
     def inventory_dim() -> DataFrame:
-        prior = wh.read_or_none("core.dim_inventory")
-        build = rental.dim_inventory_history if variant == "history" else rental.dim_inventory_current
-        dim, high = build(prior, staged["inventory"], staged["film"], wh.high_key("core.dim_inventory"))
-        return txn.write("core.dim_inventory", dim, high_key=high)
+        build = rental.dim_inventory_history if history else rental.dim_inventory_current
+        return merge_into(txn, "core.dim_inventory", "inventory_id", staged["inventory"],
+                          lambda prior, batch, start: build(prior, batch, staged["film"], start))
 
     def staff_dim() -> DataFrame:
         lookups = (staged["store"], staged["address"], staged["city"])
-        if variant == "history":
-            dim, high = rental.dim_staff_history(wh.read_or_none("core.dim_staff"), staged["staff"],
-                                                 *lookups, wh.high_key("core.dim_staff"))
-        else:
-            dim, high = rental.dim_staff_current(staged["staff"], *lookups,
-                                                 wh.high_key("core.dim_staff"))
+        if history:
+            return merge_into(txn, "core.dim_staff", "staff_id", staged["staff"],
+                              lambda prior, batch, start: rental.dim_staff_history(prior, batch, *lookups, start))
+        dim, high = rental.dim_staff_current(staged["staff"], *lookups, wh.high_key("core.dim_staff"))
         return txn.write("core.dim_staff", dim, high_key=high)
 
     dims = run_steps({"core.dim_inventory": inventory_dim, "core.dim_staff": staff_dim}, step)
     dim_inv, dim_staff = dims["core.dim_inventory"], dims["core.dim_staff"]
 
-    history = variant == "history"
-
     def payment_chain() -> DataFrame:
         fact_pay = run_steps({"core.fact_payment": lambda: txn.write(
             "core.fact_payment", rental.fact_payment(staged["payment"], staged["rental"], dim_inv,
@@ -213,13 +224,18 @@ def verify_inputs(tables: dict[str, DataFrame], variant: str) -> None:
 
 
 def mart_totals(fact_payment: DataFrame, sales_date: DataFrame, sales_film: DataFrame) -> DataFrame:
-    """Each mart's total next to the payment fact's total."""
+    """Each mart's total next to the payment fact's total.
+
+    An empty table counts as 0, so an empty mart next to a filled fact shows.
+    """
+    names = fact_payment.sparkSession.createDataFrame([("sales_date",), ("sales_film",)], "mart_name string")
     marts = (sales_date.select(F.lit("sales_date").alias("mart_name"), "amount")
              .unionByName(sales_film.select(F.lit("sales_film").alias("mart_name"), "amount"))
              .groupBy("mart_name").agg(F.sum("amount").alias("mart_amount")))
-    fact_total = fact_payment.agg(F.sum("amount").alias("t")).collect()[0]["t"]
-    return marts.select("mart_name", F.col("mart_amount").cast("decimal(18,2)"),
-                        F.lit(fact_total).cast("decimal(18,2)").alias("fact_amount"))
+    fact_total = fact_payment.agg(F.sum("amount").alias("t")).collect()[0]["t"] or 0
+    return names.join(marts, "mart_name", "left").select(
+        "mart_name", F.coalesce("mart_amount", F.lit(0)).cast("decimal(18,2)").alias("mart_amount"),
+        F.lit(fact_total).cast("decimal(18,2)").alias("fact_amount"))
 
 
 def verify_facts(tables: dict[str, DataFrame]) -> None:

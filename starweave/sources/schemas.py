@@ -72,6 +72,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "city": _schema(("city_id", BIGINT), ("city", TEXT)),
     "store": _schema(("store_id", BIGINT), ("address_id", BIGINT)),
     "load_log": _schema(("table_name", TEXT), ("update_dt", TS)),
+    "inventory_changes": _schema(
+        ("change_id", BIGINT), ("inventory_id", BIGINT), ("film_id", BIGINT),
+        ("store_id", BIGINT), ("last_update", TS), ("deleted", TS),
+        ("op", TEXT), ("committed_at", TS),
+    ),
+    "load_runs": _schema(("run_id", BIGINT), ("run_ts", TS), ("status", TEXT)),
+    "run_watermarks": _schema(("run_id", BIGINT), ("table_name", TEXT), ("update_dt", TS)),
 }
 
 # --- Warehouse tables ----------------------------------------------------------

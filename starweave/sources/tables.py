@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,11 @@ class SourceTables:
 
     spark: SparkSession
     root: str
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
+
+    def but(self, **tables: DataFrame) -> SourceTables:
+        """The same source with some tables in another state, for instance as of an earlier time."""
+        return replace(self, replaced=self.replaced | tables)
 
     def path(self, name: str) -> str:
         """``<name>.parquet``, or the folder ``<name>`` where only that exists."""
@@ -33,6 +38,8 @@ class SourceTables:
         return single
 
     def read(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name].select(*SOURCE_SCHEMAS[name].names)
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream_path(self, name: str) -> str:

@@ -85,7 +85,8 @@ def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
     batch holding an edit older than one already applied to the same key
     rebuilds just those keys from all their edits, in order, with new
     surrogate keys, so the result never depends on how the edits were split
-    into batches.
+    into batches.  Only the key ranges that hold a batch's keys are read and
+    written.
     """
     edits_table, mark_table = f"{table}_edits", f"{table}_last_edit"
 
@@ -97,7 +98,8 @@ def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
         first, last = edits.agg(F.min(order), F.max(order)).collect()[0]
         if first is None:
             return
-        prior, start = wh.read_or_none(table), wh.high_key(table)
+        parts = txn.touched(table, edits, key)
+        prior, start = txn.read_parts(table, parts), wh.high_key(table)
         mark = wh.read_or_none(mark_table)
         previous = tuple(mark.collect()[0]) if mark is not None else None
         late = None
@@ -116,7 +118,7 @@ def follow_dimension(stream: DataFrame, wh: Warehouse, table: str,
                        .unionByName(edits.join(late, key, "left_semi")))
             rebuilt, high = merge(None, history, kept_high)
             dim = kept.unionByName(rebuilt)
-        txn.write(table, dim, high_key=max(high, start))
+        txn.write(table, dim, high_key=max(high, start), key=key, parts=parts)
         newest = max(previous, tuple(last)) if previous is not None else tuple(last)
         txn.write(mark_table, wh.spark.createDataFrame([newest], edits.select(*EDIT_ORDER).schema))
         txn.commit()
@@ -153,14 +155,12 @@ def follow_payments(stream: DataFrame, wh: Warehouse, rental_df: DataFrame,
     table = "core.fact_payment"
 
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
-        own = f"{stream_name}:{query_id}:"
-        tag = f"{own}{batch_id}"
+        own = f"{stream_name}:{query_id}"
         wh.refresh()
-        tags = wh.tags(table)
-        if tag in tags:
+        seen = wh.version(table).tags.get(own)
+        if seen is not None and int(seen) >= batch_id:
             return
-        if (not any(t.startswith(own) for t in tags) and wh.has(table)
-                and not wh.read(table).isEmpty()):
+        if seen is None and wh.has(table) and not wh.read(table).isEmpty():
             raise UnknownCheckpoint(
                 f"{table} is filled, but not through the checkpoint {checkpoint}; "
                 "restore the earlier checkpoint, or clear the facts and load the feed again")
@@ -168,7 +168,7 @@ def follow_payments(stream: DataFrame, wh: Warehouse, rental_df: DataFrame,
                                     history=True, bounds=bounds).drop("payment_pk")
         keyed, high = assign_surrogate_keys(facts, "payment_pk", wh.high_key(table))
         txn = wh.begin()
-        txn.append(table, keyed, tag=tag, high_key=high)
+        txn.append(table, keyed, tag=(own, str(batch_id)), high_key=high)
         txn.commit()
 
     _run(stream, handle, checkpoint, available_now)
