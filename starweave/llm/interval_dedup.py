@@ -1,9 +1,11 @@
 """Removal of byte strings that an earlier document already holds, by a Burrows-Wheeler transform.
 
-Every 50-byte string belongs to the smallest 16-byte gram inside it.  Neighbouring strings that
-share that gram form one piece of text; equal strings always lie in pieces with equal grams.
-Pieces whose gram stands in one document only are done.  The others meet by gram, and each group
-builds one transform over its distinct pieces.  Backward extension of all its intervals, level
+Every 50-byte string is anchored at the smallest 16-byte gram inside it.  The gram and the 17 bytes
+on its wider side are the string's key.  Neighbouring strings with one key form a piece of text;
+equal strings always lie in pieces with equal keys.  Pieces whose key stands in one document only
+are done.  The others meet by key.  Where a key is so frequent that its pieces could fill a task,
+each string becomes a piece of its own, which spreads them evenly.  Each group builds one transform
+over its distinct pieces.  Backward extension of all its intervals, level
 by level, finds the places where the common prefix of neighbours in suffix order is 0, 1, 2, ...
 bytes long.  It stops at the minimum length: neighbours without such a place share a string.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm import packs as P
-from starweave.llm.sketch_dedup import add_sketches, first_last
+from starweave.llm.sketch_dedup import first_last
 
 MIN_BYTES = 50
 GRAM_BYTES = 16
+#: A key with more pieces in a pack, or in more packs, is frequent.
+FREQUENT = 64
 #: Text for which one transform answers; the transform takes about a hundred times its pieces' size.
 BUCKET_BYTES = 1 << 20
 #: Ends a piece; no UTF-8 text holds this byte.
@@ -37,11 +42,20 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
-def pieces(pack: P.Pack, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end, gram code and document of each piece, in text order."""
+class Pieces(NamedTuple):
+    """Pieces in text order: first byte, end, code of the key and document."""
+
+    start: np.ndarray
+    end: np.ndarray
+    code: np.ndarray
+    doc: np.ndarray
+
+
+def pieces(pack: P.Pack, length: int) -> Pieces:
+    """All strings of ``length`` bytes inside one document, gathered by key."""
     none = np.zeros(0, np.int64)
     if len(pack.data) < length:
-        return none, none, none.astype(np.uint64), none
+        return Pieces(none, none, none.astype(np.uint64), none)
     gram, width = P._BYTE_CODE[pack.data], 1
     while width < GRAM_BYTES:
         gram = gram[:-width] * np.uint64(P._BASE + 2 * width) + (gram[width:] ^ (gram[width:] >> np.uint64(29)))
@@ -50,16 +64,48 @@ def pieces(pack: P.Pack, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     bits = np.uint64(len(gram).bit_length())
     ranked = (gram >> bits << bits) | np.arange(len(gram), dtype=np.uint64)
     anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    side = (length - GRAM_BYTES) // 2
+    key = 2 * anchor + (anchor - np.arange(len(anchor)) >= side)  # odd: the key reaches to the left
     inside = np.ones(len(anchor), bool)
     for start, end in zip(np.maximum(pack.starts, pack.ends - length + 1).tolist(), pack.ends.tolist(), strict=True):
         inside[start:end + 1] = False
-    anchor[~inside] = -1
-    cut = np.flatnonzero(np.diff(anchor, prepend=-1, append=-1))
+    key[~inside] = -1
+    cut = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
     first, last = cut[:-1], cut[1:]
-    real = anchor[first] >= 0 if len(first) else np.zeros(0, bool)
+    real = key[first] >= 0 if len(first) else np.zeros(0, bool)
     first, last = first[real], last[real]
-    # The smallest codes were chosen; mixed again, they spread over all buckets.
-    return first, last + length - 1, P.mix(gram[anchor[first]]), np.searchsorted(pack.starts, first, "right") - 1
+    begin = key[first] // 2 - side * (key[first] % 2)
+    code = P.span_codes(P._BYTE_CODE[pack.data], begin, begin + GRAM_BYTES + side, P._BASE)
+    return Pieces(first, last + length - 1, code, np.searchsorted(pack.starts, first, "right") - 1)
+
+
+def single_strings(pack: P.Pack, found: Pieces, length: int) -> Pieces:
+    """Each string of the given pieces as a piece whose key is the whole string."""
+    count = found.end - found.start - length + 1
+    start = np.repeat(found.start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    code = P.span_codes(P._BYTE_CODE[pack.data], start, start + length, P._BASE)
+    return Pieces(start, start + length, code, np.repeat(found.doc, count))
+
+
+def key_states(messages: list[bytes]) -> list[bytes]:
+    """For each message two bits a key: it may stand in several documents; it may be frequent.
+
+    A message holds the number of keys, 32 bits of each, and the same two bits for the pack alone.
+    The packs of a key are counted in two rows of cells, of which the smaller count is no less
+    than the true one.
+    """
+    sizes = [int(np.frombuffer(m, np.int64, 1)[0]) for m in messages]
+    values = np.concatenate([np.frombuffer(m, np.uint32, n, 8) for m, n in zip(messages, sizes, strict=True)])
+    bits = np.uint32(32 - max(10, min(32, int(4 * len(values)).bit_length())))
+    cells = [(values * np.uint32(factor)) >> bits for factor in (0x9E3779B1, 0x85EBCA77)]
+    packs = np.minimum(*[np.bincount(c)[c] for c in cells]) if len(values) else np.zeros(0, np.int64)
+    replies, at = [], 0
+    for m, n in zip(messages, sizes, strict=True):
+        own = np.unpackbits(np.frombuffer(m, np.uint8, offset=8 + 4 * n), count=2 * n).reshape(2, n) > 0
+        total = packs[at:at + n]
+        replies.append(np.packbits(np.stack([own[0] | (total > 1), own[1] | (total > FREQUENT)])).tobytes())
+        at += n
+    return replies
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,31 +200,35 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
     packs = P.write_packs(docs, id_col, text_col)
     buckets = P.bucket_count(packs, bucket_bytes)
 
-    def grams(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
-        _, _, gram, doc = pieces(pack, length)
-        codes, first, last = first_last(gram, pack.ids[doc])
-        twice = first < last
+    def keys(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
+        found = pieces(pack, length)
+        codes, first, last = first_last(found.code, pack.ids[found.doc])
+        many = np.diff(np.searchsorted(np.sort(found.code), codes), append=len(found.code)) > FREQUENT
         for bucket, part in P.by_bucket(codes, buckets):
-            yield bucket, codes[part].astype(np.uint32).tobytes() + np.packbits(twice[part]).tobytes()
+            own = np.packbits(np.stack([first[part] < last[part], many[part]]))
+            yield bucket, np.int64(part.stop - part.start).tobytes() + codes[part].astype(np.uint32).tobytes() + own.tobytes()
 
     def shared(pack: P.Pack, answers: list[bytes]) -> tuple:
-        """Pieces whose gram may stand in several documents, by bucket; distinct texts first."""
-        start, end, gram, doc = pieces(pack, length)
-        codes = np.unique(gram)
-        some = np.zeros(len(codes), bool)
+        """Pieces whose key may stand in several documents, by bucket; distinct texts first."""
+        found = pieces(pack, length)
+        codes = np.unique(found.code)
+        state = np.zeros((2, len(codes)), bool)
         for (_, part), bits in zip(P.by_bucket(codes, buckets), answers, strict=True):
-            some[part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=part.stop - part.start) > 0
-        keep = np.flatnonzero(some[np.searchsorted(codes, gram)])
-        keep = keep[np.argsort(gram[keep], kind="stable")]
+            n = part.stop - part.start
+            state[:, part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=2 * n).reshape(2, n)
+        some, frequent = state[:, np.searchsorted(codes, found.code)]
+        split = single_strings(pack, Pieces(*(c[some & frequent] for c in found)), length)
+        found = Pieces(*(np.concatenate([c[some & ~frequent], d]) for c, d in zip(found, split, strict=True)))
+        found = Pieces(*(c[np.argsort(found.code, kind="stable")] for c in found))
         data, texts, numbers = pack.data.tobytes(), {}, []
-        for a, b in zip(start[keep].tolist(), end[keep].tolist(), strict=True):
+        for a, b in zip(found.start.tolist(), found.end.tolist(), strict=True):
             numbers.append(texts.setdefault(data[a:b], len(texts)))
         number = np.array(numbers, np.int64)
         first = np.full(len(texts), P.NO_ID)
-        np.minimum.at(first, number, pack.ids[doc[keep]])
+        np.minimum.at(first, number, pack.ids[found.doc])
         own = np.zeros(len(texts), np.uint64)
-        own[number] = gram[keep]
-        return start[keep], doc[keep], number, list(texts), first, own
+        own[number[::-1]] = found.code[::-1]
+        return found.start, found.doc, number, list(texts), first, own
 
     def ask(pack: P.Pack, answers: list[list[bytes]]) -> Iterator[tuple[int, bytes]]:
         *_, texts, first, own = shared(pack, answers[0])
@@ -225,6 +275,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
             "n_removed": size - np.array([len(t) for t in left]), "n_spans": begins[pack.ends] - begins[pack.starts],
             "kept_sha256": [hashlib.sha256(t).hexdigest() for t in left], "kept": pa.array(left, pa.binary())})
 
-    located = P.exchange(P.exchange(packs, grams, add_sketches), ask, compare)
+    located = P.exchange(P.exchange(packs, keys, key_states), ask, compare)
     return located.mapInArrow(kept, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
                               ).withColumnRenamed("id", id_col)
