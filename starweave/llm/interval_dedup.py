@@ -3,9 +3,9 @@
 Every 50-byte string is anchored at the smallest 16-byte gram inside it.  The gram and the 17 bytes
 on its wider side are the string's key.  Neighbouring strings with one key form a piece of text;
 equal strings always lie in pieces with equal keys.  Pieces whose key stands in one document only
-are done.  The others meet by key.  Where a key is so frequent that its pieces could fill a task,
-each string becomes a piece of its own, which spreads them evenly.  Each group builds one transform
-over its distinct pieces.  Backward extension of all its intervals, level
+are done.  The others meet by key.  Where a key has so many different pieces that they could fill a
+task, each string becomes a piece of its own, which spreads them evenly.  A key whose pieces are all
+equal is done too.  The different pieces of all other keys in a group share one transform.  Backward extension of all its intervals, level
 by level, finds the places where the common prefix of neighbours in suffix order is 0, 1, 2, ...
 bytes long.  It stops at the minimum length: neighbours without such a place share a string.
 """
@@ -26,7 +26,7 @@ from starweave.llm.sketch_dedup import first_last
 
 MIN_BYTES = 50
 GRAM_BYTES = 16
-#: A key with more pieces in a pack, or in more packs, is frequent.
+#: A key with more different pieces in a pack, or among packs (told apart by one byte), is frequent.
 FREQUENT = 64
 #: Text for which one transform answers; the transform takes about a hundred times its pieces' size.
 BUCKET_BYTES = 1 << 20
@@ -61,9 +61,10 @@ def pieces(pack: P.Pack, length: int) -> Pieces:
         gram = gram[:-width] * np.uint64(P._BASE + 2 * width) + (gram[width:] ^ (gram[width:] >> np.uint64(29)))
         width *= 2
     gram = P.mix(gram)
-    bits = np.uint64(len(gram).bit_length())
-    ranked = (gram >> bits << bits) | np.arange(len(gram), dtype=np.uint64)
-    anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    # The half that ranks a gram is the same in every pack; ties go to the first.
+    half = np.uint64(32)
+    ranked = (gram >> half << half) | np.arange(len(gram), dtype=np.uint64)
+    anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     side = (length - GRAM_BYTES) // 2
     key = 2 * anchor + (anchor - np.arange(len(anchor)) >= side)  # odd: the key reaches to the left
     inside = np.ones(len(anchor), bool)
@@ -90,20 +91,24 @@ def single_strings(pack: P.Pack, found: Pieces, length: int) -> Pieces:
 def key_states(messages: list[bytes]) -> list[bytes]:
     """For each message two bits a key: it may stand in several documents; it may be frequent.
 
-    A message holds the number of keys, 32 bits of each, and the same two bits for the pack alone.
-    The packs of a key are counted in two rows of cells, of which the smaller count is no less
-    than the true one.
+    A message holds the number of keys, 32 bits of each, a byte from the text of one of its pieces,
+    and the same two bits for the pack alone.  The packs of a key are counted in two rows of cells,
+    of which the smaller count is no less than the true one.
     """
     sizes = [int(np.frombuffer(m, np.int64, 1)[0]) for m in messages]
     values = np.concatenate([np.frombuffer(m, np.uint32, n, 8) for m, n in zip(messages, sizes, strict=True)])
+    shown = np.concatenate([np.frombuffer(m, np.uint8, n, 8 + 4 * n) for m, n in zip(messages, sizes, strict=True)])
     bits = np.uint32(32 - max(10, min(32, int(4 * len(values)).bit_length())))
     cells = [(values * np.uint32(factor)) >> bits for factor in (0x9E3779B1, 0x85EBCA77)]
     packs = np.minimum(*[np.bincount(c)[c] for c in cells]) if len(values) else np.zeros(0, np.int64)
+    frequent = packs > FREQUENT
+    pairs = np.unique(values[frequent].astype(np.int64) << 8 | shown[frequent]) >> 8
+    kinds, count = np.unique(pairs, return_counts=True)
+    frequent = np.isin(values, kinds[count > FREQUENT])
     replies, at = [], 0
     for m, n in zip(messages, sizes, strict=True):
-        own = np.unpackbits(np.frombuffer(m, np.uint8, offset=8 + 4 * n), count=2 * n).reshape(2, n) > 0
-        total = packs[at:at + n]
-        replies.append(np.packbits(np.stack([own[0] | (total > 1), own[1] | (total > FREQUENT)])).tobytes())
+        own = np.unpackbits(np.frombuffer(m, np.uint8, offset=8 + 5 * n), count=2 * n).reshape(2, n) > 0
+        replies.append(np.packbits(np.stack([own[0] | (packs[at:at + n] > 1), own[1] | frequent[at:at + n]])).tobytes())
         at += n
     return replies
 
@@ -180,12 +185,40 @@ def smallest_ids(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray
     return smallest
 
 
-def _unpack(message: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """Ids and texts of a message: their number, the ids, the ends, the bytes."""
+def _unpack(message: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Ids, keys and texts of a message: their number, the ids, the keys, the ends, the bytes."""
     n = int(np.frombuffer(message, np.int64, 1)[0])
-    ids, ends = np.frombuffer(message, np.int64, 2 * n, 8).reshape(2, n)
-    data = message[8 + 16 * n:]
-    return ids, [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    ids, keys, ends = np.frombuffer(message, np.int64, 3 * n, 8).reshape(3, n)
+    data = message[8 + 24 * n:]
+    return ids, keys, [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+
+def late_strings(messages: list[bytes], length: int) -> list[bytes]:
+    """For each text of each message, a bit per string: a smaller id than the text's holds it."""
+    known: dict[bytes, int] = {}
+    key_of: dict[bytes, int] = {}
+    unpacked = [_unpack(m) for m in messages]
+    for ids, keys, texts in unpacked:
+        key_of.update(zip(texts, keys.tolist(), strict=True))
+        for i, t in zip(ids.tolist(), texts, strict=True):
+            if i < known.get(t, i + 1):
+                known[t] = i
+    # Equal strings have equal keys, so a text that is alone with its key has no other holder.
+    _, key, count = np.unique(np.array([key_of[t] for t in known], np.int64), return_inverse=True, return_counts=True)
+    several = (count[key] > 1).tolist()
+    mixed = [t for t, some in zip(known, several, strict=True) if some]
+    alone = [t for t, some in zip(known, several, strict=True) if not some]
+    size = [len(t) + 1 for t in mixed + alone]
+    place = dict(zip(mixed + alone, np.cumsum([0, *size]).tolist(), strict=False))
+    smallest = np.repeat(np.array([known[t] for t in alone], np.int64), size[len(mixed):])
+    if mixed:
+        smallest = np.concatenate([smallest_ids(mixed, np.array([known[t] for t in mixed]), length), smallest])
+    replies = []
+    for ids, _, texts in unpacked:
+        count = np.array([len(t) - length + 1 for t in texts])
+        at = np.repeat(np.array([place[t] for t in texts]) - np.cumsum(count) + count, count) + np.arange(count.sum())
+        replies.append(np.packbits(smallest[at] < np.repeat(ids, count)).tobytes())
+    return replies
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_id",
@@ -203,10 +236,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
     def keys(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
         found = pieces(pack, length)
         codes, first, last = first_last(found.code, pack.ids[found.doc])
-        many = np.diff(np.searchsorted(np.sort(found.code), codes), append=len(found.code)) > FREQUENT
+        text = P.span_codes(P._BYTE_CODE[pack.data], found.start, found.end, P._BASE)
+        order = np.lexsort((text, found.code))
+        other = np.diff(text[order], prepend=~text[order[:1]]) != 0
+        begin = np.searchsorted(found.code[order], codes)
+        many = np.add.reduceat(other, begin) > FREQUENT if len(codes) else np.zeros(0, bool)
+        shown = (text[order[begin]] >> np.uint64(56)).astype(np.uint8)
         for bucket, part in P.by_bucket(codes, buckets):
             own = np.packbits(np.stack([first[part] < last[part], many[part]]))
-            yield bucket, np.int64(part.stop - part.start).tobytes() + codes[part].astype(np.uint32).tobytes() + own.tobytes()
+            yield bucket, b"".join([np.int64(part.stop - part.start).tobytes(), codes[part].astype(np.uint32).tobytes(),
+                                    shown[part].tobytes(), own.tobytes()])
 
     def shared(pack: P.Pack, answers: list[bytes]) -> tuple:
         """Pieces whose key may stand in several documents, by bucket; distinct texts first."""
@@ -234,23 +273,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
         *_, texts, first, own = shared(pack, answers[0])
         for bucket, part in P.by_bucket(own, buckets):
             ends = np.cumsum([len(t) for t in texts[part]])
-            yield bucket, np.concatenate([[len(ends)], first[part], ends]).astype(np.int64).tobytes() + b"".join(texts[part])
-
-    def compare(messages: list[bytes]) -> list[bytes]:
-        """For each text of each message, a bit per string: a smaller id than the text's holds it."""
-        known: dict[bytes, int] = {}
-        unpacked = [_unpack(m) for m in messages]
-        for ids, texts in unpacked:
-            for i, t in zip(ids.tolist(), texts, strict=True):
-                known[t] = min(i, known.get(t, i))
-        smallest = smallest_ids(list(known), np.array(list(known.values())), length)
-        place = dict(zip(known, np.cumsum([0, *(len(t) + 1 for t in known)]).tolist(), strict=False))
-        replies = []
-        for ids, texts in unpacked:
-            count = np.array([len(t) - length + 1 for t in texts])
-            at = np.repeat(np.array([place[t] for t in texts]) - np.cumsum(count) + count, count) + np.arange(count.sum())
-            replies.append(np.packbits(smallest[at] < np.repeat(ids, count)).tobytes())
-        return replies
+            yield bucket, np.concatenate([[len(ends)], first[part], own[part].view(np.int64), ends]).astype(np.int64).tobytes() + b"".join(texts[part])
 
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pack, answers in P.read_packs(batches):
@@ -275,6 +298,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
             "n_removed": size - np.array([len(t) for t in left]), "n_spans": begins[pack.ends] - begins[pack.starts],
             "kept_sha256": [hashlib.sha256(t).hexdigest() for t in left], "kept": pa.array(left, pa.binary())})
 
-    located = P.exchange(P.exchange(packs, keys, key_states), ask, compare)
+    located = P.exchange(P.exchange(packs, keys, key_states), ask, lambda messages: late_strings(messages, length))
     return located.mapInArrow(kept, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
                               ).withColumnRenamed("id", id_col)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.llm import metric_join
+from starweave.llm import interval_dedup, metric_join
 from starweave.llm.interval_dedup import remove_repeated_bytes
 from starweave.llm.line_chunks import remove_repeated_chunks
 from starweave.llm.metric_join import join_similar
@@ -142,3 +143,20 @@ def test_empty_table_and_rows_without_id(spark, remove):
     assert remove(table(spark, [])).count() == 0
     # Made-up rows: two without an id, one without a text.
     assert remove(table(spark, [(None, "a b c\nd e f"), (None, None), (1, "a b c\nd e f")])).count() == 3
+
+
+def test_bytes_around_a_phrase_in_every_text(spark):
+    """Made-up texts that hold one phrase of 40 bytes each: its pieces must not meet in one group."""
+    draw = random.Random(9)
+    some = lambda n: "".join(draw.choice("abcdefgh") for _ in range(n))
+    phrase = "(c) the example company, all rights res."
+    rows = [(i, some(60) + phrase + some(60)) for i in range(600)]
+    rows += [(600 + i, some(9) + rows[i][1][40:130] + some(9)) for i in range(0, 600, 3)]
+    got = remove_repeated_bytes(table(spark, rows).repartition(8)).drop("kept").collect()
+    assert sorted(tuple(r) for r in got) == kept_after(rows, 50, lambda t: [bytes([b]) for b in t.encode()], b"".join)
+
+    pack = interval_dedup.P._pack([i for i, _ in rows], [t.encode() for _, t in rows])
+    found = interval_dedup.pieces(pack, 50)
+    assert max(Counter(found.code.tolist()).values()) > interval_dedup.FREQUENT
+    split = interval_dedup.single_strings(pack, found, 50)
+    assert max(Counter(split.code.tolist()).values()) <= 2
