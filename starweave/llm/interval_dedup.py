@@ -43,11 +43,12 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 class Pieces(NamedTuple):
-    """Pieces in text order: first byte, end, code of the key and document."""
+    """Pieces in text order: first byte, end, code of the key, code of the two ends, document."""
 
     start: np.ndarray
     end: np.ndarray
     code: np.ndarray
+    ends: np.ndarray
     doc: np.ndarray
 
 
@@ -55,7 +56,7 @@ def pieces(pack: P.Pack, length: int) -> Pieces:
     """All strings of ``length`` bytes inside one document, gathered by key."""
     none = np.zeros(0, np.int64)
     if len(pack.data) < length:
-        return Pieces(none, none, none.astype(np.uint64), none)
+        return Pieces(none, none, none.astype(np.uint64), none.astype(np.uint64), none)
     gram, width = P._BYTE_CODE[pack.data], 1
     while width < GRAM_BYTES:
         gram = gram[:-width] * np.uint64(P._BASE + 2 * width) + (gram[width:] ^ (gram[width:] >> np.uint64(29)))
@@ -76,8 +77,12 @@ def pieces(pack: P.Pack, length: int) -> Pieces:
     real = key[first] >= 0 if len(first) else np.zeros(0, bool)
     first, last = first[real], last[real]
     begin = key[first] // 2 - side * (key[first] % 2)
-    code = P.span_codes(P._BYTE_CODE[pack.data], begin, begin + GRAM_BYTES + side, P._BASE)
-    return Pieces(first, last + length - 1, code, np.searchsorted(pack.starts, first, "right") - 1)
+    code = np.zeros(len(begin), np.uint64)
+    for offset in [*range(0, side, GRAM_BYTES), side]:
+        code = P.mix(code + gram[begin + offset])
+    end = last + length - 1
+    return Pieces(first, end, code, P.mix(gram[first]) + gram[end - GRAM_BYTES],
+                  np.searchsorted(pack.starts, first, "right") - 1)
 
 
 def single_strings(pack: P.Pack, found: Pieces, length: int) -> Pieces:
@@ -85,13 +90,13 @@ def single_strings(pack: P.Pack, found: Pieces, length: int) -> Pieces:
     count = found.end - found.start - length + 1
     start = np.repeat(found.start - np.cumsum(count) + count, count) + np.arange(count.sum())
     code = P.span_codes(P._BYTE_CODE[pack.data], start, start + length, P._BASE)
-    return Pieces(start, start + length, code, np.repeat(found.doc, count))
+    return Pieces(start, start + length, code, code, np.repeat(found.doc, count))
 
 
 def key_states(messages: list[bytes]) -> list[bytes]:
     """For each message two bits a key: it may stand in several documents; it may be frequent.
 
-    A message holds the number of keys, 32 bits of each, a byte from the text of one of its pieces,
+    A message holds the number of keys, 32 bits of each, a byte that tells one of its pieces from others,
     and the same two bits for the pack alone.  The packs of a key are counted in two rows of cells,
     of which the smaller count is no less than the true one.
     """
@@ -236,12 +241,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
     def keys(pack: P.Pack, _: list) -> Iterator[tuple[int, bytes]]:
         found = pieces(pack, length)
         codes, first, last = first_last(found.code, pack.ids[found.doc])
-        text = P.span_codes(P._BYTE_CODE[pack.data], found.start, found.end, P._BASE)
-        order = np.lexsort((text, found.code))
-        other = np.diff(text[order], prepend=~text[order[:1]]) != 0
+        order = np.argsort(found.code, kind="stable")
         begin = np.searchsorted(found.code[order], codes)
-        many = np.add.reduceat(other, begin) > FREQUENT if len(codes) else np.zeros(0, bool)
-        shown = (text[order[begin]] >> np.uint64(56)).astype(np.uint8)
+        shown = (found.ends[order[begin]] >> np.uint64(56)).astype(np.uint8)
+        end = np.append(begin[1:], len(order))
+        many = end - begin > FREQUENT
+        for k in np.flatnonzero(many).tolist():
+            many[k] = len(np.unique(found.ends[order[begin[k]:end[k]]])) > FREQUENT
         for bucket, part in P.by_bucket(codes, buckets):
             own = np.packbits(np.stack([first[part] < last[part], many[part]]))
             yield bucket, b"".join([np.int64(part.stop - part.start).tobytes(), codes[part].astype(np.uint32).tobytes(),
