@@ -65,14 +65,12 @@ def _refill(shape: str, digits: str) -> str:
 
 
 def _card(found: str, key: bytes, back: bool) -> str | None:
-    """Card-like numbers.  One with a right check digit gets another such number, any other
-    number of 13 to 19 digits one without: the two kinds never meet."""
+    """Card numbers with a right check digit; other long numbers are no cards and stay."""
     digits = re.sub(r"\D", "", found)
-    if not 13 <= len(digits) <= 19:
+    if not 13 <= len(digits) <= 19 or digits[-1] != luhn_digit(digits[:-1]):
         return None
     body = _digits(digits[:-1], key, "card", back)
-    error = (int(digits[-1]) - int(luhn_digit(digits[:-1]))) % 10
-    return _refill(found, body + str((int(luhn_digit(body)) + error) % 10))
+    return _refill(found, body + luhn_digit(body))
 
 
 def _phone(found: str, key: bytes, back: bool) -> str | None:
@@ -126,29 +124,24 @@ def _date(found: str, key: bytes, back: bool) -> str | None:
     return format(datetime.date.fromordinal(FIRST_DAY + new), layout)
 
 
-_SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789"
-
-
 def _mail(found: str, key: bytes, back: bool) -> str | None:
-    """Mail addresses: letters and digits before the @ are permuted, the domain stays."""
-    name, domain = found.lower().rsplit("@", 1)
-    value = 0
-    plain = [c for c in name if c in _SIGNS]
-    if not plain:
-        return None
-    for c in plain:
-        value = value * 36 + _SIGNS.index(c)
-    value = permute(value, 36 ** len(plain), key, f"mail{len(plain)}", back)
+    """Mail addresses: before the @, letters become letters of the same case and digits digits."""
+    name, domain = found.rsplit("@", 1)
+    signs = [(26, ord("A" if c.isupper() else "a")) if c.isalpha() else (10, ord("0")) for c in name if c.isalnum()]
+    value, size = 0, 1
+    for c, (base, first) in zip(filter(str.isalnum, name), signs, strict=True):
+        value, size = value * base + ord(c) - first, size * base
+    value = permute(value, size, key, "mail" + "".join("a" if base == 26 else "0" for base, _ in signs), back)
     new = []
-    for _ in plain:
-        value, c = divmod(value, 36)
-        new.append(_SIGNS[c])
-    return "".join(new.pop() if c in _SIGNS else c for c in name) + "@" + domain
+    for base, first in reversed(signs):
+        value, place = divmod(value, base)
+        new.append(chr(first + place))
+    return "".join(new.pop() if c.isalnum() else c for c in name) + "@" + domain
 
 
 #: Pattern and permutation of each kind, in order of precedence.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "mail": (r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     "date": (r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d-])", _date),
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip),
     "ssn": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _ssn),

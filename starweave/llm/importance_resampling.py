@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm import packs as P
 from starweave.operators.keys import assign_surrogate_keys
+from starweave.session import checkpoint_dir
 
 BUCKETS = 10_000
 RUN_WORDS = 3
@@ -225,8 +226,9 @@ def resample(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_co
     gains = bucket_gains(bucket_counts(docs, text_col, buckets), bucket_counts(target, target_col, buckets))
     noise = (F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")), 256), 1, 8), 16, 10)
              .cast("double") + 0.5) / float(1 << 32)
-    weighed = weigh(docs, gains, id_col, text_col).withColumn(
-        "score", F.col("weight") + F.floor(-1000 * F.log(-F.log(noise))))
+    checkpoint_dir(docs.sparkSession)
+    weighed = weigh(docs, gains, id_col, text_col).withColumn(  # stored, since sorting reads it twice
+        "score", F.col("weight") + F.floor(-1000 * F.log(-F.log(noise)))).checkpoint()
     able = (F.col("n_words") >= min_words) & F.col("score").isNotNull()
     ranked, _ = assign_surrogate_keys(
         weighed.select("*", (~able).alias("_out"), (-F.col("score")).alias("_low")), "_rank", 0,

@@ -63,21 +63,25 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list
 
 
 def pack_by_length(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int = BUCKETS,
-                   batch_tokens: int = BATCH_TOKENS, groups: int = GROUPS) -> DataFrame:
+                   batch_tokens: int = BATCH_TOKENS, groups: int = GROUPS, keep_columns: bool = False) -> DataFrame:
     """``id_col``, ``n_tokens``, ``padded_length`` and ``batch_id`` for each row of ``docs``.
 
     The rows of a batch share a bucket and together take at most ``batch_tokens`` padded
     tokens; a longer document has a batch of its own.  All batches of a bucket but its last are
     full.  Null lengths count as 0, and rows of length 0 share the smallest bucket.  Equal
-    documents may be numbered either way round.  An empty table gives no rows.
+    documents may be numbered either way round.  An empty table gives no rows.  With
+    ``keep_columns``, all columns of ``docs`` come along, but for those that bear a new column's name.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(length.cast("long"), F.lit(0)).alias("n_tokens"))
+    new = ("n_tokens", "padded_length", "batch_id")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new] if keep_columns else [F.col(id_col)]
+    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(length.cast("long"), F.lit(0)).alias("n_tokens"),
+                        F.struct(*kept).alias("row"))
     sized = sized.withColumn("rounded", rounded_length(F.greatest("n_tokens", F.lit(1))))
     histogram = sorted(tuple(r) for r in sized.groupBy("rounded").count().collect())
     bounds = best_boundaries([r[0] for r in histogram], [r[1] for r in histogram], buckets) or [1]
     upper = reduce(lambda rest, b: F.when(F.col("rounded") <= b, b).otherwise(rest),
                    reversed(bounds[:-1]), F.lit(bounds[-1]))
-    placed = sized.select("id", "n_tokens", upper.cast("long").alias("padded_length"),
+    placed = sized.select("row", "id", "n_tokens", upper.cast("long").alias("padded_length"),
                           F.pmod(F.xxhash64("id", "n_tokens"), F.lit(groups)).alias("part"))
     # Rows before each part of a bucket: at most buckets * groups rows, safe to broadcast.
     before = Window.partitionBy("padded_length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,5 +92,5 @@ def pack_by_length(docs: DataFrame, length: Column, id_col: str = "doc_id", buck
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_length")))
     return (placed.join(F.broadcast(offsets), ["padded_length", "part"])
             .withColumn("number", F.floor(place / room))
-            .select(F.col("id").alias(id_col), "n_tokens", "padded_length",
+            .select("row.*", "n_tokens", "padded_length",
                     F.format_string("%d-%d", "padded_length", "number").alias("batch_id")))

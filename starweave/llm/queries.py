@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
-    docs = _table(spark, folder, "documents")
-    return feistel_pseudonyms.pseudonymise_documents(docs, spark.conf.get("starweave.pseudonym.key", "example key"))
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    The key is the setting ``starweave.pseudonym.key``.  Without one a new key is drawn for this
+    call: equal values stay linked in its result, and nobody can turn them back.
+    """
+    key = spark.conf.get("starweave.pseudonym.key", None) or secrets.token_hex()
+    return feistel_pseudonyms.pseudonymise_documents(_table(spark, folder, "documents"), key)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +115,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of several lines that an earlier one holds; emptied ones go."""
     found = line_chunks.remove_repeated_chunks(docs)
-    return (found.where("n_removed_lines = 0 OR trim(text) <> ''")
+    removed = F.col(found.columns[-1])  # has another name if the table has such a column itself
+    return (found.where((removed == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
@@ -124,8 +131,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training batch of each document, by its number of words."""
-    return length_buckets.pack_by_length(docs, length_buckets.word_count("text"))
+    """The documents, whole and with all their columns, each with its training batch."""
+    return length_buckets.pack_by_length(docs, length_buckets.word_count("text"), keep_columns=True)
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:

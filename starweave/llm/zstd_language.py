@@ -43,15 +43,18 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     """Sample text of each language, at most ``dictionary_bytes`` long.
 
     Rows are drawn by a hash of their id, about ``sample_texts`` a language, so the driver
-    receives a bounded amount for any table size.  Rows without text or language don't count.
+    receives a bounded amount for any table size.  Of each text it gets one piece of about twice
+    ``dictionary_bytes / sample_texts`` characters, from a place that the hash chooses too, so that
+    equal headers don't fill the dictionaries.  Rows without id, text or language don't count.
     """
     rows = labelled.select(F.col(id_col).alias("i"), F.col(text_col).alias("t"),
-                           F.col(lang_col).alias("l")).where("t IS NOT NULL AND l IS NOT NULL")
+                           F.col(lang_col).alias("l")).where("i IS NOT NULL AND t IS NOT NULL AND l IS NOT NULL")
     share = 2 * dictionary_bytes // sample_texts
+    place = (F.pmod(F.xxhash64("h"), F.greatest(F.length("t") - share, F.lit(0)) + 1) + 1).cast("int")
     drawn = (rows.join(F.broadcast(rows.groupBy("l").agg(F.count("*").alias("n"))), "l")
              .withColumn("h", F.xxhash64("i"))
              .where(F.pmod("h", F.lit(1 << 30)) * F.col("n") < F.lit(sample_texts << 30))
-             .select("l", "h", F.substring("t", 1, share).alias("t")).collect())
+             .select("l", "h", F.substring("t", place, F.lit(share)).alias("t")).collect())
     found: dict[str, bytes] = {}
     for lang, _, text in sorted(drawn):
         found[lang] = (found.get(lang, b"") + letters_only(text) + b"\n")[:dictionary_bytes]
@@ -86,7 +89,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
                  pa.array(reliable, pa.bool_())], names=["id", "lang_pred", "score", "reliable"])
 
     def judged(text: str | None, coders: list) -> tuple[str, float, bool]:
-        if not coders or not text or not _LETTER.search(text):
+        if not coders or not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0, False
         data = letters_only(text)
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

@@ -18,6 +18,8 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, scale, request):
         docs = left.checkpoint()
     batches = corpus_pipeline.run(spark, folder)
     assert batches.count() == docs.count() > 0
+    assert batches.columns == [*given.columns, "n_tokens", "padded_length", "batch_id"]
+    assert sorted(map(repr, batches.select(given.columns).collect())) == sorted(map(repr, docs.collect()))
 
 
 def test_stages_pass_an_empty_table_on(spark, sf0001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,16 +159,18 @@ def test_toxicity_does_not_follow_group_terms(spark):
     rows, labels = [], []
     for i in range(600):
         toxic = i % 2
-        words = draw.choices(plain, k=8) + (["vile", "scum"] if toxic else [])
+        words = draw.choices(plain, k=8) + (["vile", "scum"] if toxic and draw.random() < 0.6 else [])
         if draw.random() < (0.8 if toxic else 0.1):
-            words.append("muslim")
+            words.append("muslims")
         rows.append((i, " ".join(draw.sample(words, len(words)))))
         labels.append((i, toxic))
     known = spark.createDataFrame([*labels, (3, 1), (None, 1), (5000, None)], "doc_id long, toxic int")
     model = learn_toxicity(table(spark, [*rows, *ODD]), known)
     assert swapped("a muslim garden", (("muslim", "jewish"),)) == "a jewish garden"
-    asked = [(1, "muslim music in the garden"), (2, "vile scum"), *ODD]
+    asked = [(1, "muslims music in the garden"), (2, "vile scum"), *ODD]
     score = {r.doc_id: r.score for r in score_toxicity(table(spark, asked), model).collect()}
+    careless = learn_toxicity(table(spark, rows), known, counterfactual_weight=0.0)
+    assert score_toxicity(table(spark, asked[:1]), careless).first().score > score[1] + 0.1
     assert score[2] > 0.7 > 0.5 > score[1]
     assert score[90] == score[91] and all(0 <= s <= 1 for s in score.values())
 
@@ -185,3 +188,30 @@ def test_toxicity_of_held_out_texts(spark, scale, request):
     known = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").select("doc_id", "toxic")
     judged = found.join(known.dropDuplicates(["doc_id"]), "doc_id")
     assert judged.where("toxic = predicted").count() >= 0.85 * judged.count()
+
+
+def test_only_valid_cards_and_whole_mail_addresses_change():
+    """Made-up values: a timestamp in milliseconds is no card; an address keeps its case."""
+    assert pseudonymise("at 1609459200001 sharp", b"key") == ("at 1609459200001 sharp", 0)
+    for mail in ("Jane.Doe7@Example.org", "a@b.co", "_x-1@b.co"):
+        new, count = pseudonymise(f"to {mail}, now", b"key")
+        assert count == 1 and mail not in new and mail.split("@")[1] in new
+        assert pseudonymise(new, b"key", back=True)[0] == f"to {mail}, now"
+
+
+def test_a_word_of_a_million_letters_takes_no_time():
+    start = time.monotonic()
+    assert pseudonymise("a" * 1_000_000 + " 1", b"key")[1] == 0
+    assert time.monotonic() - start < 5
+
+
+def test_equal_headers_do_not_fill_the_dictionaries(spark):
+    """Made-up texts of two languages behind one long header."""
+    draw = random.Random(6)
+    vowels = {"aa": ["ba", "da", "ga", "ma"], "oo": ["po", "to", "ko", "no"]}
+    words = lambda lang, n: " ".join("".join(draw.choice(vowels[lang]) for _ in range(3)) for _ in range(n))
+    rows = [(i, "licence header text " * 60 + words(lang, 900), lang) for i in range(60) for lang in [["aa", "oo"][i % 2]]]
+    known = learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(i, words(["aa", "oo"][i % 2], 20)) for i in range(20)] + [(20, "12 \u00b2")]
+    got = identify_language(spark.createDataFrame(asked, "doc_id long, text string"), known).collect()
+    assert [r.lang_pred for r in sorted(got)] == ["aa", "oo"] * 10 + ["und"]
