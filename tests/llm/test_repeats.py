@@ -100,7 +100,8 @@ def test_similar_documents_equal_brute_force(spark, texts, size, percent, monkey
     assert len(set(component.values())) < len(component) - 5
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("min_words", [1, 4, 10])
+def test_repeated_lines_equal_brute_force(spark, min_words):
     draw = random.Random(2)
     lines = lambda n: [f"line {draw.random()}" for _ in range(n)]
     shared, two, spaced = lines(40), lines(2), ["a", "", " ", "b"]
@@ -118,26 +119,37 @@ def test_repeated_lines_equal_brute_force(spark):
     for i in sorted(filled):
         new = set()
         for text, at in filled[i]:
-            split, gone = (text or "").split("\n"), set()
-            for a, b in zip(at, at[1:], strict=False):
-                new.add(tuple(split[a:b + 1]))
-                if tuple(split[a:b + 1]) in held:
-                    gone.update(range(a, b + 1))
+            split, gone, passage = (text or "").split("\n"), set(), []
+            for a, b in [*zip(at, at[1:], strict=False), (0, -1)]:
+                if a < b:
+                    new.add(tuple(split[a:b + 1]))
+                if a < b and tuple(split[a:b + 1]) in held:
+                    passage += range(a, b + 1)
+                else:
+                    if len(" ".join(split[k] for k in set(passage)).split()) >= min_words:
+                        gone.update(passage)
+                    passage = []
             if gone and gone.issuperset(at):
                 gone.update(range(len(split)))
             want.append((i, text and "\n".join(x for k, x in enumerate(split) if k not in gone), len(gone)))
         held |= new
     docs = table(spark, rows)
-    found = remove_repeated_chunks(docs)
+    found = remove_repeated_chunks(docs, min_words=min_words)
     assert found.columns == [*docs.columns, "n_removed_lines"]
     got = [(r.doc_id, r.text, r.n_removed_lines) for r in found.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     removed = {i: n for i, _, n in got}
     assert removed[2] == removed[3] == 40 and removed[11] == 43
-    assert all(removed[i] == 6 for i in range(21, 40))
+    assert all(removed[i] == {1: 6, 4: 2, 10: 0}[min_words] for i in range(21, 40))
     assert not any(removed[i] for i in (1, 5, 6, 7, 8, 9, 10, 12, 13, 20))
 
 
+def test_closing_brackets_stay(spark):
+    """Made-up source code: two functions that only end alike."""
+    rows = [(1, "int one() {\n  if (a) {\n    b();\n  }\n}"), (2, "int two() {\n  for (;;) {\n    c();\n  }\n}")]
+    assert [(r.doc_id, r.text) for r in remove_repeated_chunks(table(spark, rows)).orderBy("doc_id").collect()] == rows
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_runs, remove_repeated_bytes, remove_repeated_chunks, join_similar])
 def test_empty_table_and_rows_without_id(spark, remove):
     assert remove(table(spark, [])).count() == 0
