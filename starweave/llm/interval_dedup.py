@@ -5,9 +5,10 @@ on its wider side are the string's key.  Neighbouring strings with one key form
 equal strings always lie in pieces with equal keys.  Pieces whose key stands in one document only
 are done.  The others meet by key.  Where a key has so many different pieces that they could fill a
 task, each string becomes a piece of its own, which spreads them evenly.  A key whose pieces are all
-equal is done too.  The different pieces of all other keys in a group share one transform.  Backward extension of all its intervals, level
-by level, finds the places where the common prefix of neighbours in suffix order is 0, 1, 2, ...
-bytes long.  It stops at the minimum length: neighbours without such a place share a string.
+equal is done too.  The different pieces of all other keys in a group share one transform.
+Backward extension of all its intervals, level by level, finds the places where the common prefix
+of neighbours in suffix order is 0, 1, 2, ... bytes long.  It stops at the minimum length:
+neighbours without such a place share a string.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ GRAM_BYTES = 16
 FREQUENT = 64
 #: Text for which one transform answers; the transform takes about a hundred times its pieces' size.
 BUCKET_BYTES = 1 << 20
+#: Strings whose anchors are found at once, few enough for a processor's cache.
+BLOCK = 1 << 14
 #: Ends a piece; no UTF-8 text holds this byte.
 _END = 0xFF
 
@@ -42,6 +45,27 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
+def _anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every gram, and for every string of ``length`` bytes twice the place of its smallest
+    gram, plus one if its key reaches to the left."""
+    side = (length - GRAM_BYTES) // 2
+    strings = len(data) - length + 1
+    grams, keys = np.empty(len(data) - GRAM_BYTES + 1, np.uint64), np.empty(strings, np.int64)
+    for at in range(0, strings, BLOCK):
+        gram, width = P._BYTE_CODE[data[at:at + BLOCK + length - 1]], 1
+        while width < GRAM_BYTES:
+            gram = gram[:-width] * np.uint64(P._BASE + 2 * width) + (gram[width:] ^ (gram[width:] >> np.uint64(29)))
+            width *= 2
+        gram = P.mix(gram)
+        grams[at:at + len(gram)] = gram
+        # The half that ranks a gram is the same in every pack; ties go to the first.
+        half = np.uint64(32)
+        ranked = (gram >> half << half) | np.arange(len(gram), dtype=np.uint64)
+        anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        keys[at:at + BLOCK] = 2 * (at + anchor) + (anchor - np.arange(len(anchor)) >= side)
+    return grams, keys
+
+
 class Pieces(NamedTuple):
     """Pieces in text order: first byte, end, code of the key, code of the two ends, document."""
 
@@ -57,18 +81,9 @@ def pieces(pack: P.Pack, length: int) -> Pieces:
     none = np.zeros(0, np.int64)
     if len(pack.data) < length:
         return Pieces(none, none, none.astype(np.uint64), none.astype(np.uint64), none)
-    gram, width = P._BYTE_CODE[pack.data], 1
-    while width < GRAM_BYTES:
-        gram = gram[:-width] * np.uint64(P._BASE + 2 * width) + (gram[width:] ^ (gram[width:] >> np.uint64(29)))
-        width *= 2
-    gram = P.mix(gram)
-    # The half that ranks a gram is the same in every pack; ties go to the first.
-    half = np.uint64(32)
-    ranked = (gram >> half << half) | np.arange(len(gram), dtype=np.uint64)
-    anchor = (_sliding_min(ranked, length - GRAM_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    gram, key = _anchored(pack.data, length)
     side = (length - GRAM_BYTES) // 2
-    key = 2 * anchor + (anchor - np.arange(len(anchor)) >= side)  # odd: the key reaches to the left
-    inside = np.ones(len(anchor), bool)
+    inside = np.ones(len(key), bool)
     for start, end in zip(np.maximum(pack.starts, pack.ends - length + 1).tolist(), pack.ends.tolist(), strict=True):
         inside[start:end + 1] = False
     key[~inside] = -1
@@ -256,12 +271,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, id_col: str
     def shared(pack: P.Pack, answers: list[bytes]) -> tuple:
         """Pieces whose key may stand in several documents, by bucket; distinct texts first."""
         found = pieces(pack, length)
-        codes = np.unique(found.code)
+        order = np.argsort(found.code)
+        new = np.diff(found.code[order], prepend=~found.code[order[:1]]) != 0
+        codes = found.code[order[new]]
         state = np.zeros((2, len(codes)), bool)
         for (_, part), bits in zip(P.by_bucket(codes, buckets), answers, strict=True):
             n = part.stop - part.start
             state[:, part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=2 * n).reshape(2, n)
-        some, frequent = state[:, np.searchsorted(codes, found.code)]
+        some, frequent = np.empty((2, len(order)), bool)
+        some[order], frequent[order] = state[:, np.cumsum(new) - 1]
         split = single_strings(pack, Pieces(*(c[some & frequent] for c in found)), length)
         found = Pieces(*(np.concatenate([c[some & ~frequent], d]) for c, d in zip(found, split, strict=True)))
         found = Pieces(*(c[np.argsort(found.code, kind="stable")] for c in found))
