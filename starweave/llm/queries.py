@@ -121,7 +121,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows with equal id and text one stays, also if they have no id.  Rows without an id are
+    compared in no other way, and rows that share an id stay or go together.
+    """
+    repeated = docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1")
+    if not repeated.isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
     return _without(docs, metric_join.join_similar(docs, count_links=False).where("component_id < doc_id"))
 
 

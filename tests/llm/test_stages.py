@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from starweave.llm.queries import without_near_copies
 
 
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
@@ -26,3 +27,13 @@ def test_stages_pass_an_empty_table_on(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_one_of_several_equal_rows_stays(spark, sf0001):
+    """Made-up rows: equal ones with and without an id, and a near copy with another id."""
+    words = " ".join(f"word{k}" for k in range(99))
+    rows = [(1, words, "a"), (1, words, "a"), (None, "x y", "b"), (None, "x y", "b"), (None, "z", "b"),
+            (2, words + " end", "c"), (3, None, "d"), (3, None, "d"), (4, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = sorted(map(tuple, without_near_copies(spark, docs, sf0001).collect()), key=repr)
+    assert left == sorted({r for r in rows if r[0] != 2}, key=repr)
