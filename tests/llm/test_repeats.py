@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,19 @@ def test_similar_documents_equal_brute_force(spark, texts, size, percent, monkey
     assert len(set(component.values())) < len(component) - 5
 
 
+def test_sketches_never_exceed_the_true_difference():
+    draw = np.random.default_rng(3)
+    for size in (5, 76, 1500, 5000):
+        codes = draw.integers(0, 2**63, size + 40).astype(np.uint64)
+        sets = [np.sort(codes[:size]), np.sort(codes[size // 9:size + 40])]
+        sizes = np.array([len(s) for s in sets])
+        found = metric_join.sketches(np.repeat([0, 1], sizes), np.concatenate(sets), sizes)
+        words = metric_join.sketch_words(sizes)
+        a, b = metric_join.folded(found.view(np.int64), words, np.full(2, words.min())).reshape(2, -1)
+        true = len(np.setxor1d(*sets))
+        assert true / 2 < np.bitwise_count(a ^ b).sum(dtype=int) <= true
+
+
 @pytest.mark.parametrize("min_words", [1, 4, 10])
 def test_repeated_lines_equal_brute_force(spark, min_words):
     draw = random.Random(2)
